@@ -162,6 +162,7 @@ def assert_registry_usable(contracts: DataFrame) -> None:
 # Compilation
 # ----------------------------------------------------------------------------
 
+VIOLATION_TYPE = "struct<path:string,keyword:string>"
 RULE_TYPE = (
     "struct<path:string,keyword:string,field:string,expected:string,"
     "applies:boolean,passes:boolean,value_text:string>"
@@ -225,6 +226,28 @@ def _bound(kind: Column, value: Column, bound, op: str) -> Column:
     return cmp
 
 
+def _violation_array(rules: list["Rule"]) -> Column:
+    """Failing (path, keyword) pairs, distinct and sorted, without higher-order functions.
+
+    Conditions sharing a (path, keyword) are OR-ed; pairs are emitted in
+    sorted order and ``array_except`` with a null drops the passing ones, so
+    the whole check stays inside generated code.
+    """
+    fails: dict[tuple[str, str], Column] = {}
+    for r in rules:
+        cond = F.coalesce(r.applies & ~r.passes, F.lit(False))
+        key = (r.path, r.keyword)
+        fails[key] = cond if key not in fails else (fails[key] | cond)
+    if not fails:
+        return F.array().cast(f"array<{VIOLATION_TYPE}>")
+    items = [
+        F.when(cond, F.struct(F.lit(path).alias("path"), F.lit(kw).alias("keyword")))
+        for (path, kw), cond in sorted(fails.items())
+    ]
+    none = F.array(F.lit(None).cast(VIOLATION_TYPE))
+    return F.array_except(F.array(*items), none)
+
+
 @dataclass
 class _Members:
     """Member VARIANTs and kinds, computed once per distinct path in a projection."""
@@ -396,22 +419,19 @@ class ContractSet:
                 return F.col("root_kind")
             return F.col(members.columns[(path, "k")])
 
-        if self.contracts:
+        checked_rules = {et: c.rules(value_of, kind_of) for et, c in self.contracts.items()}
+        if keep_rules:
             rules = self._by_type(
-                et, lambda c: F.array(*[r.column() for r in c.rules(value_of, kind_of)]).cast(f"array<{RULE_TYPE}>")
+                et, lambda c: F.array(*[r.column() for r in checked_rules[c.event_type]]).cast(f"array<{RULE_TYPE}>")
             )
-            rules = F.when(checked, rules)
-        else:
-            rules = F.lit(None).cast(f"array<{RULE_TYPE}>")
-        staged = staged.withColumn("rules", rules)
-        failing = F.filter("rules", lambda r: r["applies"] & ~r["passes"])
-        pairs = F.transform(failing, lambda r: F.struct(r["path"].alias("path"), r["keyword"].alias("keyword")))
-        staged = staged.withColumn("violations", F.array_sort(F.array_distinct(pairs)))
+            rules = F.when(checked, rules) if rules is not None else F.lit(None).cast(f"array<{RULE_TYPE}>")
+            staged = staged.withColumn("rules", rules)
+        violations = self._by_type(et, lambda c: _violation_array(checked_rules[c.event_type]))
+        if violations is None:
+            violations = F.lit(None).cast(f"array<{VIOLATION_TYPE}>")
+        staged = staged.withColumn("violations", F.when(checked, violations))
         staged = staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
-        drop = [c for c in staged.columns if c.startswith("__c")]
-        if not keep_rules:
-            drop.append("rules")
-        return staged.drop(*drop)
+        return staged.drop(*[c for c in staged.columns if c.startswith("__c")])
 
     def declared_names(self, event_type: Column) -> Column:
         out = self._by_type(

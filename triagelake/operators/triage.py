@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.operators.contracts import ContractSet
+from triagelake.session import checkpoint_dir
 from triagelake.sources.messages import (
     DELIVERY_KEY,
     distinct_deliveries,
@@ -83,12 +84,14 @@ def validated_deliveries(
 ) -> DataFrame:
     """Distinct deliveries with envelope and contract checks.
 
-    Checks run before de-duplication so the JSON is parsed in the scan's
-    stage, once per row; the VARIANT itself is dropped before the shuffle.
+    De-duplication comes first: its shuffle spreads the rows over all
+    partitions, so the JSON checks run in parallel however the input files
+    are laid out, and a repeated row is checked once.  The VARIANT itself is
+    dropped after the checks.
     """
-    enveloped = messages.select("*", *envelope_columns())
-    checked = contracts.annotate(enveloped, keep_rules=keep_rules).drop("parsed")
-    return distinct_deliveries(checked) if dedupe else checked
+    rows = distinct_deliveries(messages) if dedupe else messages
+    enveloped = rows.select("*", *envelope_columns())
+    return contracts.annotate(enveloped, keep_rules=keep_rules).drop("parsed")
 
 
 def _pre_outcome() -> Column:
@@ -198,7 +201,11 @@ def triage(
     duplicate, retryable gives retry, permanent gives store_error), duplicate
     when the key is stored or an earlier delivery of it is stored, else stored.
     """
-    return decide(pre_outcomes(messages, contracts, store_faults), stored_events)
+    pre = pre_outcomes(messages, contracts, store_faults)
+    # Both the per-key decision and the final join read the checked
+    # deliveries; checkpointing them cuts the lineage and checks each body once.
+    checkpoint_dir(pre.sparkSession)
+    return decide(pre.checkpoint(), stored_events)
 
 
 def triage_decision(messages, contracts, stored_events, store_faults) -> DataFrame:

@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC clocks for day partitions and RFC 3339 text,
-# and JSON objects whose repeated keys resolve to the last value.
+# JSON objects whose repeated keys resolve to the last value, and whole-stage
+# code generation kept on for the wide projections of compiled contracts
+# (one column per checked member exceeds the default limit of 100 fields).
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.codegen.maxFields": "2000",
 }
 
 
