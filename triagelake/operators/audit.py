@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What store_error_summary returns, stated in SQL over the store_faults table.
+STORE_ERROR_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT * FROM store_faults),
+c AS (
+  SELECT *, CASE
+      WHEN error_code = 'ConditionalCheckFailedException' THEN 'conflict'
+      WHEN error_code IN ('ProvisionedThroughputExceededException', 'ThrottlingException',
+                          'RequestLimitExceeded', 'InternalServerError') THEN 'retryable'
+      WHEN error_code IS NULL AND regexp_matches(error_message, '(?i)(deadline exceeded|timeout)') THEN 'retryable'
+      ELSE 'permanent' END AS error_class
+  FROM f
+)
+SELECT error_code, error_class, count(*) AS failures, count(DISTINCT message_id) AS messages,
+       min(observed_at) AS first_at, max(observed_at) AS last_at
+FROM c GROUP BY error_code, error_class
+"""
+
 ERROR_TEXT = {
     "malformed_json": "malformed json body",
     "unknown_event_type": "invalid payload: no contract for event type",

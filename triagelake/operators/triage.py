@@ -39,6 +39,22 @@ CONFLICT_CODE = "ConditionalCheckFailedException"
 # Network and deadline failures carry no code, only message text.
 RETRYABLE_MESSAGE_RE = r"(?i)(deadline exceeded|timeout)"
 
+# What sink_error_classify returns, stated in SQL over the store_faults table.
+SINK_ERROR_CLASSIFY_SQL = """
+SELECT message_id, attempt, error_class, error_class = 'retryable' AS is_retryable
+FROM (
+  SELECT DISTINCT message_id, attempt,
+    CASE
+      WHEN error_code = 'ConditionalCheckFailedException' THEN 'conflict'
+      WHEN error_code IN ('ProvisionedThroughputExceededException', 'ThrottlingException',
+                          'RequestLimitExceeded', 'InternalServerError') THEN 'retryable'
+      WHEN error_code IS NULL AND regexp_matches(error_message, '(?i)(deadline exceeded|timeout)') THEN 'retryable'
+      ELSE 'permanent'
+    END AS error_class
+  FROM store_faults
+)
+"""
+
 MAX_DELIVERIES = 3
 REDELIVERY_DELAY_SECONDS = 30
 
