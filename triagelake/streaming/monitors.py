@@ -23,9 +23,15 @@ REJECTED = ("unknown_event_type", "contract_violation", "invalid_key", "store_er
 
 
 def _deduped(stream: DataFrame) -> DataFrame:
+    """Deliveries once each, for windows that accept rows up to ``LATENESS`` late."""
     return stream.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(DELIVERY_KEY)
 
 
+def _deduped_forever(stream: DataFrame) -> DataFrame:
+    """Deliveries once each however late a repeat comes (delivery keys never expire)."""
+    return stream.dropDuplicates(DELIVERY_KEY)
+
+
 def _upsert_sink(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
@@ -82,7 +88,7 @@ def run_outcome_counts(
     delivery being a duplicate.
     """
     spark = stream.sparkSession
-    pre = pre_outcomes(_deduped(stream), contracts, faults, dedupe=False)
+    pre = pre_outcomes(_deduped_forever(stream), contracts, faults, dedupe=False)
     label = F.coalesce(F.col("pre_outcome"), F.lit("candidate"))
     by_label = pre.groupBy("client_id", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
     _run(by_label, f"{root}/labels", f"{root}/checkpoints/labels")
