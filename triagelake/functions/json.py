@@ -34,17 +34,32 @@ def well_formed(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
+def _lookup(keys: list[str], names: list[str], key: Column, default: str) -> Column:
+    """``names[i]`` where ``key == keys[i]`` (all keys the same length), else ``default``.
+
+    ``key`` is evaluated once: a CASE chain would evaluate it again in each
+    later condition, and a map literal lookup is slower than a string search.
+    """
+    width = len(keys[0])
+    haystack = " ".join(keys)
+    pos = F.position(key, F.lit(haystack))
+    index = F.when(pos > 0, (pos - 1) / (width + 1)).cast("int")
+    return F.coalesce(F.get(F.array(*[F.lit(n) for n in names]), index), F.lit(default))
+
+
+# First significant character of a JSON document, and the kind it starts.
+FIRST_CHARS = ["{", "[", '"', "t", "f", "n"]
+FIRST_CHAR_KINDS = ["object", "array", "string", "boolean", "boolean", "null"]
+# Prefix of a VARIANT's type name, and the JSON kind it stands for; the other
+# names (BIGINT, DECIMAL, DOUBLE, ...) are numbers.
+VARIANT_PREFIXES = ["OBJ", "ARR", "STR", "BOO", "VOI"]
+VARIANT_KINDS = ["object", "array", "string", "boolean", "null"]
+
+
 def root_kind(text: Column) -> Column:
     """JSON kind of a well-formed document, read from its first significant character."""
     first = F.substring(F.ltrim(text, F.lit(JSON_WS)), 1, 1)
-    return (
-        F.when(first == "{", F.lit("object"))
-        .when(first == "[", F.lit("array"))
-        .when(first == '"', F.lit("string"))
-        .when(first.isin("t", "f"), F.lit("boolean"))
-        .when(first == "n", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    return _lookup(FIRST_CHARS, FIRST_CHAR_KINDS, first, "number")
 
 
 def value_kind(value: Column) -> Column:
@@ -54,15 +69,7 @@ def value_kind(value: Column) -> Column:
     JSON ``null`` member stay distinguishable.
     """
     head = F.substring(F.schema_of_variant(value), 1, 3)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(head == "OBJ", F.lit("object"))
-        .when(head == "ARR", F.lit("array"))
-        .when(head == "STR", F.lit("string"))
-        .when(head == "BOO", F.lit("boolean"))
-        .when(head == "VOI", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    return F.when(value.isNotNull(), _lookup(VARIANT_PREFIXES, VARIANT_KINDS, head, "number"))
 
 
 def member_path(name: str) -> str:
