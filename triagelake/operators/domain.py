@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions import json as jf
-from triagelake.functions.text import DATE_RE, is_calendar_date, rfc3339_timestamp
+from triagelake.functions.text import is_calendar_date, rfc3339_timestamp
 
 KEY = ["id", "event_id"]
 

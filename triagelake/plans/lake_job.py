@@ -7,14 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from triagelake import schemas
-from triagelake.functions.text import day_from_path
 from triagelake.operators import changes as ch
 from triagelake.operators import silver as sv
 from triagelake.operators.store import ts_literal
 from triagelake.sources import silver_table as st
-from triagelake.sources.tablelog import TableLog, path_exists
+from triagelake.sources.tablelog import path_exists
 
 STAGED_COLUMNS = [
     "path", "line_no", "seq", "record", "error_type", "id", "event_id", "new_client_id", "new_payload",
@@ -83,31 +82,61 @@ def layer_counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
 # Incremental silver
 # ----------------------------------------------------------------------------
 
-WINNER_COLUMNS = [
-    "id", "event_id", "event_name", "event_timestamp", "client_id", "payload", "event_type", "processed_at",
-    "increment",
-]
+STATE = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("event_id", StringType()),
+        StructField("event_name", StringType()),
+        StructField("event_timestamp", LongType()),
+        StructField("client_id", StringType()),
+        StructField("payload", StringType()),
+        StructField("event_type", StringType()),
+        StructField("processed_at", TimestampType()),
+        StructField("increment", LongType()),
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("day", IntegerType()),
+    ]
+)
+WINNER_COLUMNS = [f.name for f in STATE.fields if f.name not in st.PARTITIONS]
+DAY = ["year", "month", "day"]
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    """The day of a change's time; changes without a time go to day 0-0-0."""
+    d = F.timestamp_seconds(F.floor(F.col("event_timestamp") / 1000))
+    return (
+        df.withColumn("year", F.coalesce(F.year(d), F.lit(0)))
+        .withColumn("month", F.coalesce(F.month(d), F.lit(0)))
+        .withColumn("day", F.coalesce(F.dayofmonth(d), F.lit(0)))
+    )
 
 
 class IncrementalSilver:
     """Merge newly landed raw lines into silver, one increment at a time.
 
-    State is the latest change per key, deletes included, kept as an
-    append-only log of each increment's per-key winners (rewritten under the
-    increment id on replay).  An increment rewrites only the days that held
-    or now hold one of its keys, and clears days left empty.  An older
-    change landing late never wins over a newer one, whatever the order of
-    arrival, because change time decides.
+    State is the latest change per key, deletes included, in a table
+    partitioned by the day of that change.  An increment:
+
+    1. reduces its own records to one winner per key;
+    2. finds where its keys' current winners live by a semi-join that reads
+       only the state's key and day columns;
+    3. reads the state of those days plus the new winners' days (partition
+       pruning), merges them per key, stages the result and overwrites just
+       those state days, clearing any left empty;
+    4. rewrites the same silver days from the merged state.
+
+    Change time decides, not arrival, so a late old change never wins; a tie
+    keeps the earlier increment, so a replayed increment changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, silver_table: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.silver_root = f"{self.root}/silver"
+        self.state_root = f"{self.root}/state"
         self.silver_table = silver_table
-        schema = "id string, event_id string, event_name string, event_timestamp bigint, client_id string, " \
-                 "payload string, event_type string, processed_at timestamp, increment bigint"
-        self.state = TableLog(spark, f"{self.root}/state", spark.createDataFrame([], schema).schema)
+        self.state_table = f"{silver_table}_state"
 
     @staticmethod
     def _reduce(winners: DataFrame) -> DataFrame:
@@ -119,38 +148,45 @@ class IncrementalSilver:
         agg = winners.groupBy(*sv.KEY).agg(F.max_by(F.struct(*cols), order).alias("w"))
         return agg.select(*sv.KEY, *[F.col(f"w.{c}").alias(c) for c in cols])
 
-    @staticmethod
-    def _live_days(state: DataFrame) -> DataFrame:
-        live = state.where(F.col("event_name").isin(*sv.LIVE_OPERATIONS))
-        d = F.timestamp_seconds(F.floor(F.col("event_timestamp") / 1000))
-        return live.select(*sv.KEY, F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
+    def _state(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.state_root):
+            return None
+        return self.spark.read.schema(STATE).parquet(self.state_root)
 
     def apply(self, lines: DataFrame, increment: int, processed_at: dt.datetime) -> dict:
         spark = self.spark
-        staged, _, _ = stage_changes(lines, f"{self.root}/staged/increment={increment}")
+        work = f"{self.root}/work/increment={increment}"
+        staged, _, _ = stage_changes(lines, f"{work}/staged")
         flat = ch.change_flatten(staged).withColumn("processed_at", ts_literal(processed_at)).withColumn(
             "increment", F.lit(increment).cast("bigint")
         )
-        new = self._reduce(flat.select(*WINNER_COLUMNS))
-        self.state.write_batch(new, increment)
-        new = self.state.read().where(F.col("increment") == increment)
-        before = self._reduce(self.state.read(exclude_batch=increment).join(new.select(*sv.KEY), sv.KEY, "left_semi"))
-        after_all = self._reduce(self.state.read())
-        touched = new.select(*sv.KEY)
-        after = after_all.join(touched, sv.KEY, "left_semi")
+        new = _with_day(self._reduce(flat.select(*WINNER_COLUMNS)))
+        new.write.mode("overwrite").parquet(f"{work}/new")
+        new = spark.read.schema(STATE).parquet(f"{work}/new")
+        state = self._state()
+        if state is None:
+            old_days = spark.createDataFrame([], "year int, month int, day int")
+            touched_state = spark.createDataFrame([], STATE)
+        else:
+            old_days = state.select(*sv.KEY, *DAY).join(new.select(*sv.KEY), sv.KEY, "left_semi").select(*DAY)
+            touched_state = None
         days = {
             (r["year"], r["month"], r["day"])
-            for r in self._live_days(before).unionByName(self._live_days(after)).select("year", "month", "day")
-            .distinct().collect()
+            for r in old_days.unionByName(new.select(*DAY)).distinct().collect()
         }
-        if not days:
-            st.register_silver(spark, self.silver_table, self.silver_root)
-            return {"days": []}
-        day_rows = spark.createDataFrame(sorted(days), "year int, month int, day int")
-        live = after_all.where(F.col("event_name").isin(*sv.LIVE_OPERATIONS))
-        rows = sv.silver_time_columns(live.drop("processed_at", "increment"), processed_at).drop("processed_at")
-        rows = rows.join(live.select(*sv.KEY, "processed_at"), sv.KEY).join(F.broadcast(day_rows), ["year", "month", "day"], "left_semi")
-        st.write_silver(rows.select(*sv.SILVER_COLUMNS), self.silver_table, self.silver_root, days_touched=days)
+        if touched_state is None:
+            day_rows = spark.createDataFrame(sorted(days), "year int, month int, day int")
+            touched_state = state.join(F.broadcast(day_rows), DAY, "left_semi")
+        merged = _with_day(self._reduce(touched_state.select(*WINNER_COLUMNS).unionByName(new.select(*WINNER_COLUMNS))))
+        merged.write.mode("overwrite").parquet(f"{work}/merged")
+        merged = spark.read.schema(STATE).parquet(f"{work}/merged")
+        st.write_days(merged, self.state_table, self.state_root, STATE, days_touched=days)
+
+        live = merged.where(F.col("event_name").isin(*sv.LIVE_OPERATIONS))
+        rows = sv.silver_time_columns(live.drop("processed_at", "increment", *DAY), processed_at).drop("processed_at")
+        rows = rows.join(live.select(*sv.KEY, "processed_at"), sv.KEY)
+        silver_days = {d for d in days if d != (0, 0, 0)}
+        st.write_silver(rows.select(*sv.SILVER_COLUMNS), self.silver_table, self.silver_root, days_touched=silver_days)
         return {"days": sorted(days)}
 
     def silver(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triagelake import schemas
 from triagelake.sources.tablelog import path_exists
@@ -11,18 +12,21 @@ from triagelake.sources.tablelog import path_exists
 PARTITIONS = ["year", "month", "day"]
 
 
-def write_silver(silver: DataFrame, table: str, root: str, days_touched: set | None = None) -> dict:
-    """Write silver by day: replace the days in ``silver`` and clear emptied days.
+def write_days(
+    rows: DataFrame, table: str, root: str, schema: StructType, days_touched: set | None = None
+) -> dict:
+    """Write a table partitioned by year/month/day: replace the days in ``rows``, clear emptied days.
 
-    ``silver`` holds every live row of the days it covers.  With
-    ``days_touched=None`` it is the whole table, so any registered day missing
-    from it is cleared; otherwise only days in ``days_touched`` that received
-    no rows are.  Dynamic overwrite leaves every other day untouched; an
-    emptied day is overwritten with no rows through its static partition.
+    ``rows`` holds every row of the days it covers.  With ``days_touched=None``
+    it is the whole table, so any registered day missing from it is cleared;
+    otherwise only days in ``days_touched`` that received no rows are.
+    Dynamic overwrite leaves every other day untouched; an emptied day is
+    overwritten with no rows through its static partition, so Spark itself
+    clears it.
     """
-    spark = silver.sparkSession
-    out = silver.select(*[f.name for f in schemas.SILVER.fields])
-    register_silver(spark, table, root)
+    spark = rows.sparkSession
+    out = rows.select(*[f.name for f in schema.fields])
+    register_day_table(spark, table, root, schema)
     before = {
         (r["year"], r["month"], r["day"])
         for r in spark.sql(f"SELECT DISTINCT year, month, day FROM {table}").collect()
@@ -35,43 +39,54 @@ def write_silver(silver: DataFrame, table: str, root: str, days_touched: set | N
         .parquet(root)
     )
     written = {(r["year"], r["month"], r["day"]) for r in out.select(*PARTITIONS).distinct().collect()}
-    refresh_silver(spark, table, root)
+    refresh_days(spark, table, root)
     emptied = sorted(before - written)
     if emptied:
-        data_cols = [f for f in schemas.SILVER.fields if f.name not in PARTITIONS]
-        spark.createDataFrame([], schemas.SILVER.__class__(data_cols)).createOrReplaceTempView("__no_rows")
+        data_cols = [f for f in schema.fields if f.name not in PARTITIONS]
+        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView("__no_rows")
         for y, m, d in emptied:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (year={y}, month={m}, day={d}) "
                 "SELECT * FROM __no_rows"
             )
-        refresh_silver(spark, table, root)
+        refresh_days(spark, table, root)
     return {"emptied": emptied}
 
 
+def write_silver(silver: DataFrame, table: str, root: str, days_touched: set | None = None) -> dict:
+    """Write silver by day, replacing changed days and clearing days left empty."""
+    return write_days(silver, table, root, schemas.SILVER, days_touched)
+
+
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.SILVER).parquet(root)
 
 
-def register_silver(spark: SparkSession, table: str, root: str) -> None:
-    """Create (once) the catalog table over ``root`` and sync its partitions."""
-    cols = ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields
-    )
+def register_day_table(spark: SparkSession, table: str, root: str, schema: StructType) -> None:
+    """Create (once) a catalog table over ``root``, partitioned by day, and sync its partitions."""
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
         f"PARTITIONED BY (year, month, day) LOCATION '{root}'"
     )
-    refresh_silver(spark, table, root)
+    refresh_days(spark, table, root)
 
 
-def refresh_silver(spark: SparkSession, table: str, root: str) -> None:
+def register_silver(spark: SparkSession, table: str, root: str) -> None:
+    """Create (once) the silver catalog table over ``root`` and sync its partitions."""
+    register_day_table(spark, table, root, schemas.SILVER)
+
+
+def refresh_days(spark: SparkSession, table: str, root: str) -> None:
     """Add new partitions and forget removed ones, then drop cached file listings."""
     if path_exists(spark, root):
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 
 
+refresh_silver = refresh_days
+
+
 def partition_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(
         f"SELECT year, month, day, count(*) AS rows FROM {table} GROUP BY year, month, day"

@@ -25,7 +25,6 @@ from triagelake.operators.triage import (
     decide,
     first_candidates,
     pre_outcomes,
-    store_keys,
 )
 from triagelake.sources.messages import DELIVERY_KEY, distinct_deliveries
 from triagelake.sources.tablelog import TableLog
