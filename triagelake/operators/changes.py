@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions import json as jf
 from triagelake.functions.text import day_from_path
+from triagelake.session import spread_for_cpu
 
 # One record piece: runs of text outside strings, whole strings (the closing
 # quote may be missing when a line is cut off), and any '}' not followed by
@@ -74,7 +75,7 @@ def quarantine_reason() -> Column:
 
 def parsed_changes(lines: DataFrame) -> DataFrame:
     """Split and parse every line once; each record with its quarantine reason."""
-    parsed = change_json_parse(split_concatenated_json(lines))
+    parsed = change_json_parse(split_concatenated_json(spread_for_cpu(lines)))
     return parsed.withColumn("error_type", quarantine_reason())
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.operators.contracts import ContractSet
-from triagelake.session import checkpoint_dir
+from triagelake.session import checkpoint_dir, spread_for_cpu
 from triagelake.sources.messages import (
     DELIVERY_KEY,
     distinct_deliveries,
@@ -100,14 +100,14 @@ def validated_deliveries(
 ) -> DataFrame:
     """Distinct deliveries with envelope and contract checks.
 
-    De-duplication comes first: its shuffle spreads the rows over all
-    partitions, so the JSON checks run in parallel however the input files
-    are laid out, and a repeated row is checked once.  The VARIANT itself is
-    dropped after the checks.
+    The JSON checks run in the scan's stage, spread over all cores, before
+    the de-duplication shuffle; the VARIANT is dropped before that shuffle.
+    De-duplication is an aggregation, so repeats of one delivery combine
+    map-side and a hot message cannot pile up in one task.
     """
-    rows = distinct_deliveries(messages) if dedupe else messages
-    enveloped = rows.select("*", *envelope_columns())
-    return contracts.annotate(enveloped, keep_rules=keep_rules).drop("parsed")
+    enveloped = spread_for_cpu(messages).select("*", *envelope_columns())
+    checked = contracts.annotate(enveloped, keep_rules=keep_rules).drop("parsed")
+    return distinct_deliveries(checked) if dedupe else checked
 
 
 def _pre_outcome() -> Column:

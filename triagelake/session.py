@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC clocks for day partitions and RFC 3339 text,
 # JSON objects whose repeated keys resolve to the last value, and whole-stage
@@ -47,3 +47,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/triagelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
+
+    A large input already arrives in many scan partitions and is returned
+    as is; only an input with fewer partitions than the cluster's default
+    parallelism (a small file, a single row group) is spread round-robin.
+    Streams are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
