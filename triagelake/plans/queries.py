@@ -54,6 +54,12 @@ def _checked(spark, tables_dir) -> DataFrame:
     return checks.checked_deliveries(_t(spark, tables_dir, "messages"), _contracts(spark, tables_dir))
 
 
+def _checked_lean(spark, tables_dir) -> DataFrame:
+    """Well-formed deliveries of registered types with violations, without per-rule rows."""
+    d = tr.validated_deliveries(_t(spark, tables_dir, "messages"), _contracts(spark, tables_dir))
+    return d.where(F.col("well_formed") & F.col("has_contract"))
+
+
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -200,7 +206,7 @@ def contract_lookup(spark, tables_dir):
 
 
 def contract_validate(spark, tables_dir):
-    return checks.contract_validate(_checked(spark, tables_dir))
+    return checks.contract_validate(_checked_lean(spark, tables_dir))
 
 
 def check_type(spark, tables_dir):
@@ -212,7 +218,7 @@ def check_required(spark, tables_dir):
 
 
 def check_properties(spark, tables_dir):
-    return checks.check_properties(_checked(spark, tables_dir), _contracts(spark, tables_dir))
+    return checks.check_properties(_checked_lean(spark, tables_dir), _contracts(spark, tables_dir))
 
 
 def check_enum(spark, tables_dir):
@@ -258,17 +264,17 @@ def payload_schema_inference(spark, tables_dir):
 
 
 def undeclared_field_profile(spark, tables_dir):
-    checked = _checked(spark, tables_dir)
+    checked = _checked_lean(spark, tables_dir)
     props = checks.check_properties(checked, _contracts(spark, tables_dir))
     return profiling.undeclared_field_profile(props, checked)
 
 
 def violation_field_profile(spark, tables_dir):
-    return profiling.violation_field_profile(_checked(spark, tables_dir))
+    return profiling.violation_field_profile(_checked_lean(spark, tables_dir))
 
 
 def arrival_lag_profile(spark, tables_dir):
-    return profiling.arrival_lag_profile(_checked(spark, tables_dir))
+    return profiling.arrival_lag_profile(_checked_lean(spark, tables_dir))
 
 
 def unregistered_type_report(spark, tables_dir):
@@ -277,11 +283,11 @@ def unregistered_type_report(spark, tables_dir):
 
 
 def approx_distinct_accounts(spark, tables_dir):
-    return profiling.approx_distinct_accounts(_checked(spark, tables_dir))
+    return profiling.approx_distinct_accounts(_checked_lean(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark, tables_dir):
-    return profiling.approx_amount_quantiles(_checked(spark, tables_dir))
+    return profiling.approx_amount_quantiles(_checked_lean(spark, tables_dir))
 
 
 def approx_heavy_tenants(spark, tables_dir):
