@@ -19,6 +19,24 @@ from triagelake.sources.messages import attribute_text
 
 MESSAGE_COLUMNS = ["message_id", "body", "attributes", "received_at", "attempt"]
 
+# What dead_letter_peek returns (n = 5), stated in SQL over the dead_letters table.
+DEAD_LETTER_PEEK_SQL = """
+SELECT message_id, attempt, received_at, body, reason
+FROM (SELECT DISTINCT * FROM dead_letters)
+ORDER BY received_at, message_id, attempt, dead_lettered_at
+LIMIT 5
+"""
+
+# What dead_letter_reason_summary returns, stated in SQL over the dead_letters table.
+DEAD_LETTER_REASON_SUMMARY_SQL = """
+SELECT reason, route, count(*) AS letters,
+       count(DISTINCT coalesce(attributes['client_id'].string_value, '')) AS tenants,
+       min(dead_lettered_at) AS oldest, max(dead_lettered_at) AS newest,
+       max(floor((epoch_us(dead_lettered_at) - epoch_us(received_at)) / 1000000))::BIGINT AS max_wait_seconds
+FROM (SELECT DISTINCT * FROM dead_letters)
+GROUP BY reason, route
+"""
+
 
 def hashable(df: DataFrame) -> DataFrame:
     """Replace map columns by their sorted entries so rows can be compared."""

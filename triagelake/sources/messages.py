@@ -12,6 +12,26 @@ ENVELOPE_KEYS = ("client_id", "event_id", "event_type")
 DELIVERY_KEY = ["message_id", "attempt"]
 DELIVERY_ORDER = ["received_at", "message_id", "attempt"]
 
+# What message_scan returns, stated in SQL over the messages table.
+MESSAGE_SCAN_SQL = """
+SELECT message_id, attempt, received_at, body, list_sort(list_distinct(map_keys(attributes))) AS attribute_keys
+FROM messages
+"""
+
+# What envelope_extract returns, stated in SQL over the messages table: one
+# row per delivery (the earliest received, then smallest body, of its rows).
+ENVELOPE_EXTRACT_SQL = """
+SELECT message_id, attempt,
+       coalesce(attributes['client_id'].string_value, '') AS client_id,
+       coalesce(attributes['event_id'].string_value, '') AS event_id,
+       coalesce(attributes['event_type'].string_value, '') AS event_type
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY message_id, attempt ORDER BY received_at, body) AS rn
+  FROM messages
+)
+WHERE rn = 1
+"""
+
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a batch of queue messages with the declared message schema."""
