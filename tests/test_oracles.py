@@ -9,7 +9,7 @@ from triagelake.operators.deadletter import DEAD_LETTER_PEEK_SQL, DEAD_LETTER_RE
 from triagelake.sources.messages import ENVELOPE_EXTRACT_SQL, MESSAGE_SCAN_SQL
 from triagelake.operators.triage import SINK_ERROR_CLASSIFY_SQL
 from triagelake.plans import queries
-from triagelake.sources.raw_zone import RAW_RETENTION_SQL
+from triagelake.sources.raw_zone import RAW_RETENTION_SQL, RAW_ZONE_SCAN_SQL
 
 
 def normalize(value):
@@ -35,6 +35,7 @@ def rows(records):
         ("sink_error_classify", SINK_ERROR_CLASSIFY_SQL, ["store_faults"]),
         ("store_error_summary", STORE_ERROR_SUMMARY_SQL, ["store_faults"]),
         ("raw_retention", RAW_RETENTION_SQL, ["raw_changes"]),
+        ("raw_zone_scan", RAW_ZONE_SCAN_SQL, ["raw_changes"]),
         ("message_scan", MESSAGE_SCAN_SQL, ["messages"]),
         ("envelope_extract", ENVELOPE_EXTRACT_SQL, ["messages"]),
         ("dead_letter_peek", DEAD_LETTER_PEEK_SQL, ["dead_letters"]),

@@ -11,6 +11,16 @@ from triagelake.functions.text import day_from_path
 
 RAW_FOLDER = "raw"
 
+# What raw_zone_scan returns, stated in SQL over the raw_changes table.
+RAW_ZONE_SCAN_SQL = """
+SELECT path, line_no, value,
+       TRY_CAST(
+         regexp_extract(path, '(?:^|/)year=([0-9]{4})(?:/|$)', 1) || '-' ||
+         lpad(regexp_extract(path, '(?:^|/)month=([0-9]{1,2})(?:/|$)', 1), 2, '0') || '-' ||
+         lpad(regexp_extract(path, '(?:^|/)day=([0-9]{1,2})(?:/|$)', 1), 2, '0') AS DATE) AS landing_day
+FROM raw_changes
+"""
+
 # What raw_retention returns for as_of 2026-04-01 and 60 days, stated in SQL
 # over the raw_changes table.
 RAW_RETENTION_SQL = """
