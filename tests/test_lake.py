@@ -117,3 +117,24 @@ def test_incremental_equals_full_rebuild(spark, tmp_path):
     got = {r["id"]: r["processed_at"] for r in job.silver().collect()}
     assert got == {"t#1": NOW + dt.timedelta(hours=1), "t#3": NOW + dt.timedelta(hours=1)}
     assert {r["day"] for r in job.silver().collect()} == {1, 2}
+
+
+def test_raw_retention_expires_only_old_days(spark, tmp_path):
+    from triagelake.sources import raw_zone as rz
+
+    root = str(tmp_path / "zone")
+    records = spark.createDataFrame(
+        [(record("INSERT", "t#1", DAY1), dt.datetime(2026, 1, 1, 10)),
+         (record("INSERT", "t#2", DAY2), dt.datetime(2026, 3, 20, 10))],
+        "record string, arrival timestamp",
+    )
+    rz.land_records(records, root)
+    raw_root = f"{root}/{rz.RAW_FOLDER}"
+    lines = rz.read_raw_zone(spark, raw_root)
+    report = {r["landing_day"]: (r["lines"], r["expired"]) for r in rz.raw_retention(lines, dt.date(2026, 4, 1)).collect()}
+    assert report == {dt.date(2026, 1, 1): (1, True), dt.date(2026, 3, 20): (1, False)}
+    rz.register_raw_zone(spark, "raw_zone_retention_test", raw_root)
+    expired = rz.expire_raw_days(spark, "raw_zone_retention_test", lines, dt.date(2026, 4, 1))
+    assert expired == [dt.date(2026, 1, 1)]
+    left = rz.read_raw_zone(spark, raw_root).where("value != ''")
+    assert [r["path"].split("/")[1:4] for r in left.collect()] == [["year=2026", "month=03", "day=20"]]

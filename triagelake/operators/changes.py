@@ -113,11 +113,6 @@ def operation_rank(event_name: Column) -> Column:
     return out
 
 
-def image_json(row_cols: list[str]) -> Column:
-    """An image as JSON text: ``{column: {"S": text}}``."""
-    return F.to_json(F.struct(*[F.struct(F.col(c).alias("S")).alias(c) for c in row_cols]))
-
-
 def change_feed_capture(before: DataFrame, after: DataFrame, change_ms: DataFrame) -> DataFrame:
     """One change record per key that differs between two store snapshots.
 

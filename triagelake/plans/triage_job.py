@@ -15,7 +15,6 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triagelake import schemas
 from triagelake.operators import audit, deadletter, store
@@ -89,21 +88,3 @@ def run_batch_triage(
         audit.outcome_log(outcomes, duration, written), f"{root}/outcome_log/batch_id={batch_id}"
     )
     return TriageRun(outcomes, event_store, letters, retries, log, metrics, again, written)
-
-
-def store_rows_of(run: TriageRun, now: dt.datetime) -> DataFrame:
-    return store.stored_event_row(run.outcomes, now)
-
-
-def dead_letter_view(run: TriageRun) -> DataFrame:
-    return deadletter.dead_letter_rows(run.outcomes)
-
-
-def redrive_dead_letters(retries: DataFrame, outcomes: DataFrame, now: dt.datetime) -> DataFrame:
-    """Dead-letter rows for deliveries redriven after their last allowed attempt."""
-    redriven = retries.where(F.col("route") == "redrive").select("message_id", "attempt")
-    rows = outcomes.join(redriven, ["message_id", "attempt"])
-    return rows.select(
-        "message_id", "body", "attributes", "received_at", "attempt",
-        F.col("outcome").alias("reason"), F.lit("redrive").alias("route"), ts_literal(now).alias("dead_lettered_at"),
-    )

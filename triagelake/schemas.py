@@ -7,7 +7,6 @@ missing file cannot change column types between runs.
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     MapType,
@@ -102,12 +101,6 @@ SILVER = StructType(
     ]
 )
 
-VIOLATION = StructType(
-    [StructField("path", StringType()), StructField("keyword", StringType())]
-)
-
-BOOL = BooleanType()
-
 TABLES = {
     "messages": MESSAGES,
     "contracts": CONTRACTS,

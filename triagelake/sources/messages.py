@@ -10,7 +10,6 @@ from triagelake.session import configure
 
 ENVELOPE_KEYS = ("client_id", "event_id", "event_type")
 DELIVERY_KEY = ["message_id", "attempt"]
-DELIVERY_ORDER = ["received_at", "message_id", "attempt"]
 
 # What message_scan returns, stated in SQL over the messages table.
 MESSAGE_SCAN_SQL = """

@@ -92,13 +92,6 @@ def raw_retention(lines: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame
     )
 
 
-def kept_lines(lines: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
-    """Lines of days still within retention (undated paths are always kept)."""
-    day = day_from_path(F.col("path"))
-    cutoff = F.date_sub(F.lit(as_of.isoformat()).cast("date"), days)
-    return lines.where(~F.coalesce(day < cutoff, F.lit(False)))
-
-
 def register_raw_zone(spark: SparkSession, table: str, raw_root: str) -> None:
     """Catalog table over the landed text files, partitioned by their day folders."""
     spark.sql(
