@@ -146,3 +146,18 @@ def test_attributes_helper(spark):
 
     row = envelope_extract(df).first()
     assert (row["client_id"], row["event_id"], row["event_type"]) == ("", "evt-1", "profile.created")
+
+
+def test_extra_checks_plug_in(spark):
+    def max_length(event_type, body):
+        return F.when(
+            F.length(body) > 30, F.array(F.struct(F.lit("").alias("path"), F.lit("maxLength").alias("keyword")))
+        )
+
+    cs = ContractSet([("T", CREDIT)], extra_checks=max_length)
+    df = spark.createDataFrame(
+        [('{"risk_score": 1}', "T"), ('{"risk_score": 1, "pad": "xxxxxxxxxxxxxx"}', "T"), ('{"x": 1, "pad": "xxxxxxxxxxxxxxxxxxx"}', "T")],
+        "body string, event_type string",
+    )
+    got = [[(v["path"], v["keyword"]) for v in r["violations"]] for r in cs.annotate(df).collect()]
+    assert got == [[], [("", "maxLength")], [("", "maxLength"), ("", "required")]]

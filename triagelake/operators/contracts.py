@@ -13,6 +13,7 @@ import json
 import math
 import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -329,8 +330,22 @@ class CompiledContract:
 class ContractSet:
     """The compiled registry: adds validation columns to a DataFrame of deliveries."""
 
-    def __init__(self, rows: list[tuple[str, str]], assert_format: bool = True):
+    def __init__(
+        self,
+        rows: list[tuple[str, str]],
+        assert_format: bool = True,
+        extra_checks: Callable[[Column, Column], Column] | None = None,
+    ):
+        """Compile ``(event_type, schema text)`` rows.
+
+        ``extra_checks(event_type, body)`` is an optional validator plug-in: a
+        column expression giving more ``array<struct<path,keyword>>``
+        violations for a well-formed body of a registered type (null or empty
+        when it passes).  It should be built from Spark functions; a
+        ``pandas_udf`` also works where no built-in can express the rule.
+        """
         self.assert_format = assert_format
+        self.extra_checks = extra_checks
         self.contracts: dict[str, CompiledContract] = {}
         for event_type, text in rows:
             problem = contract_problem(text)
@@ -340,11 +355,16 @@ class ContractSet:
         self.schemas = {et: text for et, text in rows}
 
     @classmethod
-    def from_registry(cls, contracts: DataFrame, assert_format: bool = True) -> "ContractSet":
+    def from_registry(
+        cls,
+        contracts: DataFrame,
+        assert_format: bool = True,
+        extra_checks: Callable[[Column, Column], Column] | None = None,
+    ) -> "ContractSet":
         """Check every registry row as a Spark job, then compile the registry."""
         assert_registry_usable(contracts)
         rows = [(r["event_type"], r["schema"]) for r in contracts.select("event_type", "schema").collect()]
-        return cls(rows, assert_format)
+        return cls(rows, assert_format, extra_checks)
 
     @property
     def event_types(self) -> list[str]:
@@ -429,6 +449,12 @@ class ContractSet:
         violations = self._by_type(et, lambda c: _violation_array(checked_rules[c.event_type]))
         if violations is None:
             violations = F.lit(None).cast(f"array<{VIOLATION_TYPE}>")
+        if self.extra_checks is not None:
+            extra = F.coalesce(
+                self.extra_checks(et, F.col(body)).cast(f"array<{VIOLATION_TYPE}>"),
+                F.array().cast(f"array<{VIOLATION_TYPE}>"),
+            )
+            violations = F.array_sort(F.array_union(violations, extra))
         staged = staged.withColumn("violations", F.when(checked, violations))
         staged = staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
         return staged.drop(*[c for c in staged.columns if c.startswith("__c")])
