@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +112,16 @@ def expire_raw_days(spark: SparkSession, table: str, lines: DataFrame, as_of: dt
         r["landing_day"]
         for r in raw_retention(lines, as_of, days).where("expired").select("landing_day").collect()
     ]
-    spark.createDataFrame([], "value string").createOrReplaceTempView("__no_lines")
-    for day in expired:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (year='{day:%Y}', month='{day:%m}', day='{day:%d}') "
-            "SELECT value FROM __no_lines"
-        )
+    view = f"no_lines_{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([], "value string").createOrReplaceTempView(view)
+    try:
+        for day in expired:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (year='{day:%Y}', month='{day:%m}', day='{day:%d}') "
+                f"SELECT value FROM {view}"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
     return expired

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,12 +45,16 @@ def write_days(
     emptied = sorted(before - written)
     if emptied:
         data_cols = [f for f in schema.fields if f.name not in PARTITIONS]
-        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView("__no_rows")
-        for y, m, d in emptied:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (year={y}, month={m}, day={d}) "
-                "SELECT * FROM __no_rows"
-            )
+        view = f"no_rows_{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView(view)
+        try:
+            for y, m, d in emptied:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (year={y}, month={m}, day={d}) "
+                    f"SELECT * FROM {view}"
+                )
+        finally:
+            spark.catalog.dropTempView(view)
         refresh_days(spark, table, root)
     return {"emptied": emptied}
 
