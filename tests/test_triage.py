@@ -176,3 +176,29 @@ def test_retry_redrive_and_backlog(spark):
         ).collect()
     }
     assert counts == {"waiting": 1, "delayed": 1, "dead_lettered": 1}
+
+
+def test_persister_plug_in_reports_errors_per_delivery(spark):
+    def throttled_store(rows):
+        # A made-up store that throttles event ids starting with "slow" and finds "dup" stored.
+        return rows.where(F.col("event_id").startswith("slow") | F.col("event_id").startswith("dup")).select(
+            "message_id",
+            "attempt",
+            F.when(F.col("event_id").startswith("slow"), F.lit("ThrottlingException"))
+            .otherwise(F.lit("ConditionalCheckFailedException")).alias("error_code"),
+            F.lit("from the plug-in").alias("error_message"),
+            F.col("received_at").alias("observed_at"),
+        )
+
+    msgs = messages_df(
+        spark,
+        [
+            ("a", '{"id":"1"}', attrs(event_id="slow-1"), 0, 1),
+            ("b", '{"id":"1"}', attrs(event_id="dup-1"), 0, 1),
+            ("c", '{"id":"1"}', attrs(event_id="ok-1"), 0, 1),
+            ("d", '{"id":1}', attrs(event_id="slow-2"), 0, 1),
+        ],
+    )
+    out = triage(msgs, contracts(spark), empty(spark, schemas.STORED_EVENTS), throttled_store)
+    got = {r["message_id"]: r["outcome"] for r in out.collect()}
+    assert got == {"a": "retry", "b": "duplicate", "c": "stored", "d": "contract_violation"}

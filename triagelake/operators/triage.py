@@ -16,6 +16,8 @@ Plan shape (one pass over messages):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,15 +157,29 @@ def with_routes(df: DataFrame) -> DataFrame:
 def pre_outcomes(
     messages: DataFrame,
     contracts: ContractSet,
-    store_faults: DataFrame | None = None,
+    store_faults: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
     dedupe: bool = True,
 ) -> DataFrame:
     """Distinct deliveries with every outcome that does not depend on other deliveries.
 
     ``pre_outcome`` is null for storable deliveries, whose outcome (stored or
     duplicate) is decided per key by :func:`decide`.
+
+    ``store_faults`` is either a table of write failures per delivery
+    (``message_id, attempt, error_code, error_message, observed_at``) or a
+    persister plug-in: a function that receives the deliveries that reach
+    the store (valid, with a non-empty event id) and returns that table, for
+    example from ``mapInArrow`` calls to a row-wise store.
     """
     deliveries = validated_deliveries(messages, contracts, dedupe=dedupe)
+    if callable(store_faults):
+        if not deliveries.isStreaming:
+            checkpoint_dir(deliveries.sparkSession)
+            deliveries = deliveries.checkpoint()
+        reaching = deliveries.where(
+            F.col("well_formed") & F.col("has_contract") & F.col("valid") & (F.col("event_id") != "")
+        )
+        store_faults = store_faults(reaching)
     if store_faults is not None:
         faults = classify_store_errors(store_faults).select(
             *DELIVERY_KEY, "error_class", "error_code", "error_message"
@@ -208,7 +224,7 @@ def triage(
     messages: DataFrame,
     contracts: ContractSet,
     stored_events: DataFrame,
-    store_faults: DataFrame | None = None,
+    store_faults: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every delivery with its outcome, decision and route, plus the message columns.
 
