@@ -27,7 +27,7 @@ def outcomes_of(spark, rows, stored=None, faults=None):
     return {(r["message_id"], r["attempt"]): r for r in out.collect()}
 
 
-def test_reference_cases_valid_stored_invalid_dead_lettered(spark):
+def test_valid_body_stored_and_invalid_body_dead_lettered(spark):
     got = outcomes_of(
         spark,
         [
