@@ -402,32 +402,33 @@ class ContractSet:
         null for malformed bodies or unknown types.
         """
         et = F.col(event_type)
-        staged = df.withColumn("parsed", jf.strict_parse(F.col(body)))
-        staged = staged.withColumn("well_formed", F.col("parsed").isNotNull()).withColumn(
-            "root_kind", F.when(F.col("well_formed"), jf.root_kind(F.col(body)))
+        # A few wide selects instead of one withColumn per column: each call
+        # re-analyses the plan, which dominates planning for large registries.
+        staged = df.select("*", jf.strict_parse(F.col(body)).alias("parsed"))
+        well_formed = F.col("parsed").isNotNull()
+        staged = staged.select(
+            "*",
+            well_formed.alias("well_formed"),
+            F.when(well_formed, jf.root_kind(F.col(body))).alias("root_kind"),
+            self.has_contract(et).alias("has_contract"),
         )
-        staged = staged.withColumn("has_contract", self.has_contract(et))
         checked = F.col("well_formed") & F.col("has_contract")
 
         members = _Members()
-        member_exprs = {}
-        path_types: dict[str, list[str]] = {}
+        path_types: dict[tuple[str, str], list[str]] = {}
         for et_name, contract in self.contracts.items():
             for path, vpath in contract.node_paths():
                 path_types.setdefault((path, vpath), []).append(et_name)
+        values, kinds = [], []
         for (path, vpath), types in path_types.items():
             value_name = members.name(path, "v")
             kind_name = members.name(path, "k")
-            value = F.when(checked & et.isin(types), F.try_variant_get(F.col("parsed"), vpath, "variant"))
-            member_exprs[value_name] = value
-            member_exprs[kind_name] = (path, value_name)
-        for name, expr in member_exprs.items():
-            if isinstance(expr, tuple):
-                continue
-            staged = staged.withColumn(name, expr)
-        kind_cols = {n: jf.value_kind(F.col(e[1])).alias(n) for n, e in member_exprs.items() if isinstance(e, tuple)}
-        if kind_cols:
-            staged = staged.select("*", *kind_cols.values())
+            values.append(
+                F.when(checked & et.isin(types), F.try_variant_get(F.col("parsed"), vpath, "variant")).alias(value_name)
+            )
+            kinds.append(jf.value_kind(F.col(value_name)).alias(kind_name))
+        if values:
+            staged = staged.select("*", *values).select("*", *kinds)
 
         def value_of(path: str) -> Column:
             if path == "":
@@ -440,12 +441,13 @@ class ContractSet:
             return F.col(members.columns[(path, "k")])
 
         checked_rules = {et: c.rules(value_of, kind_of) for et, c in self.contracts.items()}
+        outputs = []
         if keep_rules:
             rules = self._by_type(
                 et, lambda c: F.array(*[r.column() for r in checked_rules[c.event_type]]).cast(f"array<{RULE_TYPE}>")
             )
             rules = F.when(checked, rules) if rules is not None else F.lit(None).cast(f"array<{RULE_TYPE}>")
-            staged = staged.withColumn("rules", rules)
+            outputs.append(rules.alias("rules"))
         violations = self._by_type(et, lambda c: _violation_array(checked_rules[c.event_type]))
         if violations is None:
             violations = F.lit(None).cast(f"array<{VIOLATION_TYPE}>")
@@ -455,9 +457,10 @@ class ContractSet:
                 F.array().cast(f"array<{VIOLATION_TYPE}>"),
             )
             violations = F.array_sort(F.array_union(violations, extra))
-        staged = staged.withColumn("violations", F.when(checked, violations))
-        staged = staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
-        return staged.drop(*[c for c in staged.columns if c.startswith("__c")])
+        outputs.append(F.when(checked, violations).alias("violations"))
+        kept = [c for c in staged.columns if not c.startswith("__c")]
+        staged = staged.select(*kept, *outputs)
+        return staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
 
     def declared_names(self, event_type: Column) -> Column:
         out = self._by_type(
