@@ -327,6 +327,9 @@ class CompiledContract:
         return rules
 
 
+_COMPILED: dict = {}
+
+
 class ContractSet:
     """The compiled registry: adds validation columns to a DataFrame of deliveries."""
 
@@ -346,6 +349,7 @@ class ContractSet:
         """
         self.assert_format = assert_format
         self.extra_checks = extra_checks
+        self._built: dict = {}
         self.contracts: dict[str, CompiledContract] = {}
         for event_type, text in rows:
             problem = contract_problem(text)
@@ -364,7 +368,13 @@ class ContractSet:
         """Check every registry row as a Spark job, then compile the registry."""
         assert_registry_usable(contracts)
         rows = [(r["event_type"], r["schema"]) for r in contracts.select("event_type", "schema").collect()]
-        return cls(rows, assert_format, extra_checks)
+        # Compiled registries are reused within a session: building the
+        # column expressions, not checking the registry, is the costly part.
+        key = (id(contracts.sparkSession.sparkContext), tuple(sorted(rows)), assert_format, extra_checks)
+        cached = _COMPILED.get(key)
+        if cached is None:
+            cached = _COMPILED[key] = cls(rows, assert_format, extra_checks)
+        return cached
 
     @property
     def event_types(self) -> list[str]:
@@ -414,6 +424,18 @@ class ContractSet:
         )
         checked = F.col("well_formed") & F.col("has_contract")
 
+        cache_key = (body, event_type, keep_rules)
+        if cache_key not in self._built:
+            self._built[cache_key] = self._build(et, checked, body, keep_rules)
+        values, kinds, outputs = self._built[cache_key]
+        if values:
+            staged = staged.select("*", *values).select("*", *kinds)
+        kept = [c for c in staged.columns if not c.startswith("__c")]
+        staged = staged.select(*kept, *outputs)
+        return staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
+
+    def _build(self, et: Column, checked: Column, body: str, keep_rules: bool):
+        """Column expressions for the member values, their kinds, and the outputs."""
         members = _Members()
         path_types: dict[tuple[str, str], list[str]] = {}
         for et_name, contract in self.contracts.items():
@@ -427,8 +449,6 @@ class ContractSet:
                 F.when(checked & et.isin(types), F.try_variant_get(F.col("parsed"), vpath, "variant")).alias(value_name)
             )
             kinds.append(jf.value_kind(F.col(value_name)).alias(kind_name))
-        if values:
-            staged = staged.select("*", *values).select("*", *kinds)
 
         def value_of(path: str) -> Column:
             if path == "":
@@ -458,9 +478,7 @@ class ContractSet:
             )
             violations = F.array_sort(F.array_union(violations, extra))
         outputs.append(F.when(checked, violations).alias("violations"))
-        kept = [c for c in staged.columns if not c.startswith("__c")]
-        staged = staged.select(*kept, *outputs)
-        return staged.withColumn("valid", F.when(checked, F.size("violations") == 0))
+        return values, kinds, outputs
 
     def declared_names(self, event_type: Column) -> Column:
         out = self._by_type(
