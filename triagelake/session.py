@@ -49,6 +49,17 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/triagelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    Cuts lineage, survives lost executors, and gives later joins a plain scan
+    on this side, so that adaptive execution can split their skewed partitions.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
 
