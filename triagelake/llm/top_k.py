@@ -26,85 +26,108 @@ QUERY_ROWS = 512
 class SortedLists:
     """The components of a shard's vectors by dimension, each with its vectors' places."""
 
+    #: Parts of the lists that are read before the bounds are looked at again.
+    DEPTHS = (0.5, 0.75, 1.0)
+
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` highest (id, score) other than ``query_id``; ties go to smaller ids."""
-        n = len(self.ids)
-        own = self.ids == query_id
+        order = np.argsort(vectors.T, axis=1, kind="stable")
+        values = np.take_along_axis(vectors.T, order, axis=1).astype(np.float64)
+        #: Each list from its largest and from its smallest entry on.
+        lists = np.stack([order[:, ::-1], order]), np.stack([values[:, ::-1], values])
+        self._least = lists[1][:, :, -1]
+        self._read = []
+        for depth in dict.fromkeys(max(1, round(len(ids) * part)) for part in self.DEPTHS):
+            last = lists[1][:, :, depth - 1]
+            self._read.append((np.ascontiguousarray(lists[0][:, :, :depth]), lists[1][:, :, :depth] - last[:, :, None], last))
+
+    def best(self, query_id: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
+        """The ``k`` highest (id, score) other than ``query_id``, of those that reach ``floor``; ties go to smaller ids.
+
+        Unread entries add at most what was read last in their lists, and at
+        least what stands at their ends.
+        """
+        n, own = len(self.ids), self.ids == query_id
         k = min(k, n - int(own.sum()))
         if not k:
             return []
-        columns = np.flatnonzero(query)
-        weights = query[columns].astype(np.float64)
-        rising = weights < 0
-        entry = lambda depth: np.where(rising, depth, n - 1 - depth)
-        least = weights * self.values[entry(n - 1), columns]
-        known, unread = np.zeros(n), np.ones((n, len(columns)))
-        read, step, open_ = 0, max(16, n // 8), np.flatnonzero(~own)
-        while read < n and len(columns):
-            to = min(n, read + step)
-            depth = entry(np.arange(read, to)[:, None])
-            places = self.order[depth, columns]
-            known += np.bincount(places.ravel(), (self.values[depth, columns] * weights).ravel(), n)
-            unread[places, np.arange(len(columns))] = 0
-            if to == n:
-                break
-            most = weights * self.values[entry(to), columns]
-            lower, upper = (known[:, None] + unread @ np.stack([least, most], 1)).T
-            lower[own], upper[own] = -np.inf, -np.inf
-            open_ = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
-            if len(open_) <= 4 * k + 16:
+        weights = query.astype(np.float64)
+        side = (query < 0).astype(np.intp), np.arange(len(query))
+        for all_places, above_last, last in self._read:
+            places = all_places[side].ravel()
+            above = above_last[side] * weights[:, None]
+            upper = last[side] @ weights + np.bincount(places, above.ravel(), n)
+            if floor == -np.inf:
+                above += ((last[side] - self._least[side]) * weights)[:, None]
+                lower = self._least[side] @ weights + np.bincount(places, above.ravel(), n)
+                lower[own] = -np.inf
+                qualified = upper >= np.partition(lower, n - k)[n - k]
+            else:
+                qualified = upper >= floor
+            open_ = np.flatnonzero(qualified & ~own)
+            if len(open_) <= n // 8:
                 break
-            read = to
-        scores = self.vectors[open_] @ query
-        ids = self.ids[open_]
-        return [(int(ids[i]), int(scores[i])) for i in np.lexsort((ids, -scores))[:k]]
+        scores, ids = self.vectors[open_] @ query, self.ids[open_]
+        return [(int(ids[i]), int(scores[i])) for i in np.lexsort((ids, -scores))[:k] if scores[i] >= floor]
 
 
 def _packed(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
     """``vectors`` in about equal blocks of ``rows``: ``<name>, ids, values``, and the number of blocks."""
-    blocks = -(-vectors.count() // rows)
+    blocks = max(1, -(-vectors.count() // rows))
 
     def pack(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
         values = np.asarray(table["vector"].combine_chunks().flatten()).astype("<i4")
         return pa.table({name: table[name][:1], "ids": [ids.astype("<i8").tobytes()], "values": [values.tobytes()]})
 
-    dealt = vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(max(1, blocks))).cast("int"))
+    dealt = vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(blocks)).cast("int"))
     return staged(dealt.groupBy(name).applyInArrow(pack, f"{name} int, ids binary, values binary"), name), blocks
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` vectors with the highest inner product with each query, itself excepted.
-
-    Both tables have ``vec_id`` (long) and ``vector`` (array of int below 2**24
-    in size, all of one length).  Returns ``query_id, rank, vec_id, score``;
-    queries without any other vector have no row.
-    """
-    shards, _ = _packed(vectors, SHARD_ROWS, "shard")
-    asked, blocks = _packed(queries, QUERY_ROWS, "block")
+def _searched(pairs: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score``: the best of each shard for the queries of the block that it is paired with."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
                 ids, query_ids = (np.frombuffer(pair[c], "<i8") for c in ("ids", "query_ids"))
-                matrix = np.frombuffer(pair["values"], "<i4").reshape(len(ids), -1).astype(np.int64)
-                lists = SortedLists(ids, matrix)
+                lists = SortedLists(ids, np.frombuffer(pair["values"], "<i4").reshape(len(ids), -1).astype(np.int64))
                 asked = np.frombuffer(pair["query_values"], "<i4").reshape(len(query_ids), -1).astype(np.int64)
-                found = [(int(q), *x) for q, row in zip(query_ids, asked, strict=True) for x in lists.best(q, row, k)]
+                floors = dict(zip(pair["floor_ids"] or [], pair["floors"] or [], strict=True))
+                found = []
+                for query_id, query in zip(query_ids.tolist(), asked, strict=True):
+                    found += [(query_id, *x) for x in lists.best(query_id, query, k, floors.get(query_id, -np.inf))]
                 if found:
                     yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
+    columns = ["ids", "values", "query_ids", "query_values", "floor_ids", "floors"]
+    return pairs.select(columns).mapInArrow(search, "query_id long, vec_id long, score long")
+
+
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` vectors with the highest inner product with each query, itself excepted.
+
+    Both tables have ``vec_id`` (long) and ``vector`` (array of int below 2**24
+    in size, all of one length).  Returns ``query_id, rank, vec_id, score``;
+    queries without any other vector have no row.
+
+    The first shard gives each query a score that ``k`` vectors reach, and so a
+    floor under which the lists of the other shards need not be read.
+    """
+    shards, _ = _packed(vectors, SHARD_ROWS, "shard")
+    asked, blocks = _packed(queries, QUERY_ROWS, "block")
+    asked = asked.select("block", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
     # Every shard meets every block of queries: the stated queries against all vectors, in blocks.
-    pairs = (
-        shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
-        .join(asked.select("block", F.col("ids").alias("query_ids"), F.col("values").alias("query_values")), "block")
-        .repartition(vectors.sparkSession.sparkContext.defaultParallelism * 4, "block", "shard")
-    )
+    met = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    none = [F.lit(None).cast("array<long>").alias(name) for name in ("floor_ids", "floors")]
+    first = staged(_searched(met.where("shard = 0").join(asked.select("*", *none), "block").repartition("block"), k), "first-shard")
+    floors = first.groupBy("query_id").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
+    block = F.pmod(F.xxhash64("query_id", F.lit(7)), F.lit(blocks)).cast("int").alias("block")
+    # A block has a bounded number of queries, and as many floors.
+    lists = floors.groupBy(block).agg(F.collect_list(F.struct("query_id", "floor")).alias("x"))
+    lists = lists.select("block", F.col("x.query_id").alias("floor_ids"), F.col("x.floor").alias("floors"))
+    pairs = met.where("shard > 0").join(asked.join(lists, "block", "left"), "block")
+    pairs = pairs.repartition(vectors.sparkSession.sparkContext.defaultParallelism * 4, "block", "shard")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.select("ids", "values", "query_ids", "query_values").mapInArrow(search, "query_id long, vec_id long, score long")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = first.unionByName(_searched(pairs, k)).withColumn("rank", F.row_number().over(best))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
