@@ -141,7 +141,7 @@ def merged(counts: dict[str, list[tuple[np.ndarray, ...]]]) -> Model:
 class Scorer(dict):
     """Places of words in a growing table of their bits in each language."""
 
-    def __init__(self, model: Model, most: int = 500_000):
+    def __init__(self, model: Model, most: int = 300_000):
         super().__init__()
         self._model, self._most = model, most
         self._bits = np.zeros((0, len(model.languages)))

@@ -12,7 +12,7 @@ from triagelake.llm.vocabulary import tokenizer_file
 from triagelake.session import configure, work_root
 
 #: Rows and bytes of text that Spark hands to a Python task at once.
-BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "250", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def prepared(frame: DataFrame) -> DataFrame:

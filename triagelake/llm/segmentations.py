@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from triagelake.llm.vocabulary import PieceCounts, loaded, read_file
 
 #: Lattice edges that a task's process keeps for words that come again.
-KEPT_EDGES = 8_000_000
+KEPT_EDGES = 4_000_000
 _STEP, _DRAW = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _HASH = 0x100000001B3
 

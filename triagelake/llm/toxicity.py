@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -36,19 +35,29 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "~" for n in STEMS if len(word) >= n)]
 
 
-def _chosen(sets: list[set[str]], positive: np.ndarray, prior: float) -> list[str]:
-    """Features that most of the texts that have them owe to being toxic, beyond chance."""
-    toxic = Counter(chain.from_iterable(s for s, p in zip(sets, positive, strict=True) if p))
-    whole = Counter(chain.from_iterable(s for s, p in zip(sets, positive, strict=True) if not p))
-    n, m = int(positive.sum()), int((~positive).sum())
+def _places(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All features, and text and feature number of each that a text has."""
+    numbers: dict[str, int] = {}
+    of_word: dict[str, list[int]] = {}
     found = []
-    for name, count in toxic.items():
-        among, share = count / n, whole[name] / m
-        mean = (count + whole[name]) / (n + m)
-        error = math.sqrt(mean * (1 - mean) * (1 / n + 1 / m))
-        if among - share > LEAST_Z * error and prior * among > LEAST_TOXIC * share:
-            found.append(name)
-    return sorted(found)
+    for text in texts:
+        own: set[int] = set()
+        for word in words_of(text):
+            if word not in of_word:
+                of_word[word] = [numbers.setdefault(name, len(numbers)) for name in features(word)]
+            own.update(of_word[word])
+        found.append(np.fromiter(own, np.int32, len(own)))
+    return [*numbers], np.repeat(np.arange(len(texts)), [*map(len, found)]), np.concatenate(found)
+
+
+def _chosen(toxic: np.ndarray, whole: np.ndarray, n: int, m: int, prior: float) -> np.ndarray:
+    """Features that most of the texts that have them owe to being toxic, beyond chance.
+
+    ``toxic`` and ``whole`` count them in ``n`` positives and ``m`` texts of any kind.
+    """
+    among, share, mean = toxic / n, whole / m, (toxic + whole) / (n + m)
+    error = np.sqrt(mean * (1 - mean) * (1 / n + 1 / m))
+    return np.flatnonzero((among - share > LEAST_Z * error) & (prior * among > LEAST_TOXIC * share))
 
 
 def fit(texts: list[str], positive: np.ndarray, prior: float) -> tuple[dict[str, float], float]:
@@ -58,12 +67,13 @@ def fit(texts: list[str], positive: np.ndarray, prior: float) -> tuple[dict[str,
     The loss is logistic; full-batch Adam steps.  When the corrected risk on clean
     texts is negative, a step undoes that part instead of following the whole.
     """
-    sets = [set(chain.from_iterable(map(features, set(words_of(text))))) for text in texts]
-    names = _chosen(sets, positive, prior)
-    place = {name: i for i, name in enumerate(names)}
-    columns = [[place[name] for name in s if name in place] for s in sets]
-    row = np.repeat(np.arange(len(texts)), [*map(len, columns)])
-    column = np.fromiter(chain.from_iterable(columns), np.int64, len(row))
+    every, row, column = _places(texts)
+    counts = [np.bincount(column[positive[row] == kind], minlength=len(every)) for kind in (True, False)]
+    chosen = _chosen(*counts, int(positive.sum()), int((~positive).sum()), prior)
+    names = [every[i] for i in chosen]
+    place = np.full(len(every), -1)
+    place[chosen] = np.arange(len(chosen))
+    row, column = row[place[column] >= 0], place[column][place[column] >= 0]
     n, m = positive.sum(), (~positive).sum()
     weights = np.zeros(len(names) + 1)
     weights[-1] = math.log(prior / (1 - prior))
@@ -131,7 +141,7 @@ def train(documents: DataFrame, labels: DataFrame, bags: int = 4, positives: int
 class Scorer(dict):
     """The model's features in each word; most words have none."""
 
-    def __init__(self, weights: dict[str, float], most: int = 500_000):
+    def __init__(self, weights: dict[str, float], most: int = 300_000):
         super().__init__()
         self._weights, self._most = weights, most
 

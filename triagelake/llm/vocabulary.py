@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 
-#: A task process keeps what it has loaded and encoded for its later tasks.
+#: What a task's process has loaded and encoded last, for its later tasks.
 _LOADED: dict[tuple, object] = {}
 
 
@@ -26,10 +26,9 @@ def read_file(path: str) -> bytes:
 
 
 def loaded(key: tuple, make):
-    """``make()``, once for each process and ``key``; only the latest few are kept."""
+    """``make()``, kept in this process until another ``key`` comes."""
     if key not in _LOADED:
-        while len(_LOADED) >= 8:
-            _LOADED.pop(next(iter(_LOADED)))
+        _LOADED.clear()
         _LOADED[key] = make()
     return _LOADED[key]
 
@@ -44,7 +43,7 @@ class WordIds(dict):
     #: Separators for Python's split() that the tokenizers' \\s doesn't match.
     _ODD_BLANKS = re.compile("[\x1c-\x1f]")
 
-    def __init__(self, content: bytes, width: str, most: int = 1_000_000):
+    def __init__(self, content: bytes, width: str, most: int = 300_000):
         import numpy as np
         from tokenizers import Tokenizer
 
@@ -85,7 +84,7 @@ class PieceCounts(dict):
 
     _UNITS = re.compile("▁+[^▁\n]*|[^▁\n]+|\n")
 
-    def __init__(self, content: bytes, frequent: dict[str, int] | None = None, most: int = 1_000_000):
+    def __init__(self, content: bytes, frequent: dict[str, int] | None = None, most: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__(frequent or {})
