@@ -198,7 +198,7 @@ def _shares(bits: np.ndarray, sharpness: float) -> np.ndarray:
     return shares / shares.sum(1, keepdims=True)
 
 
-def train(labelled: DataFrame, texts_each: int = 1000, margin: float = 2.0) -> tuple[Model, Limits]:
+def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tuple[Model, Limits]:
     """Fit models to ``labelled`` (``doc_id, text, lang``), from whole texts.
 
     Up to ``texts_each`` texts of each language are counted, and as many others

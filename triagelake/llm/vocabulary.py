@@ -99,11 +99,14 @@ class PieceCounts(dict):
 
     @staticmethod
     def split(text: str) -> list[str]:
-        """Pre-tokens of a text: words after one blank bare, parts after a line end with it."""
+        """Pre-tokens of a text: words after one blank bare, parts after a line end with it.
+
+        Texts with other blanks or null characters give theirs in full, behind a null character.
+        """
         if "▁" in text:
             text = text.replace("▁", " ")
         parts = text.replace("\n", " \n")
-        if not text or parts[0] == " " or "  " in parts:
+        if not text or parts[0] == " " or "  " in parts or "\0" in parts:
             return [f"\0{unit}" for unit in PieceCounts._UNITS.findall("▁" * bool(text) + text.replace(" ", "▁"))]
         return parts.split(" ")
 
