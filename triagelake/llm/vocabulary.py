@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from struct import pack
 
 #: What a task's process has loaded and encoded last, for its later tasks.
 _LOADED: dict[tuple, object] = {}
@@ -40,28 +42,57 @@ class WordIds(dict):
     the other.  ``ids_of`` encodes a whole text through the dictionary.
     """
 
-    #: Separators for Python's split() that the tokenizers' \\s doesn't match.
+    #: Separators for Python's split() that the tokenizers' \s doesn't match.
     _ODD_BLANKS = re.compile("[\x1c-\x1f]")
+    #: Letters whose lower case depends on what is around them, or is longer.
+    _ODD_LETTERS = re.compile("[\u03a3\u0130]")
 
-    def __init__(self, content: bytes, width: str, most: int = 300_000):
-        import numpy as np
+    def __init__(self, content: bytes, width: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
+        code = {"<u2": "H", "<u4": "I"}[width]
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_buffer(content)
-        self._pack = lambda ids: np.asarray(ids, width).tobytes()
+        self._pack = lambda ids: pack(f"<{len(ids)}{code}", *ids)
         self._most = most
+        # Byte-level models spell bytes that don't print as letters from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self._spelling = dict(zip((b for b in range(256) if b not in shown), range(256, 512), strict=False))
+        # The way by the model alone is open if it gives what the library gives.
+        tried = ["Word", "naïveté,", "straße.", "слово", "字"]
+        self._direct = all(self._by_model(word) == self._encode([word])[0] for word in tried)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [self._pack(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _by_model(self, word: str) -> bytes | None:
+        """Ids of a word of letters, with a full stop or comma or without, sparing the library's other steps."""
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        if not stem.isalpha():
+            return None
+        plain = stem.isascii()
+        if not plain and (not unicodedata.is_normalized("NFC", stem) or self._ODD_LETTERS.search(stem)):
+            return None
+        stem = stem.lower()
+        if stem not in self:
+            spelled = stem if plain else stem.encode().decode("latin-1").translate(self._spelling)
+            self[stem] = self._pack([token.id for token in self._tokenizer.model.tokenize(spelled)])
+        return self[stem] + self[mark] if mark else self[stem]
+
     def learn(self, texts: list[str]) -> None:
-        """Encode the unseen words of ``texts`` in one call."""
+        """Encode the unseen words of ``texts``; the words met first stay when there are too many."""
         if len(self) > self._most:
-            self.clear()
-        unseen = [*set().union(*map(str.split, texts)).difference(self)]
-        self.update(zip(unseen, self._encode(unseen), strict=True))
+            for word in [*self][self._most // 2 :]:
+                del self[word]
+        rest = []
+        for word in set().union(*map(str.split, texts)).difference(self):
+            found = self._by_model(word) if self._direct else None
+            if found is None:
+                rest.append(word)
+            else:
+                self[word] = found
+        self.update(zip(rest, self._encode(rest), strict=True))
 
     def __missing__(self, word: str) -> bytes:
         self[word] = found = self._encode([word])[0]
