@@ -161,3 +161,28 @@ def test_extra_checks_plug_in(spark):
     )
     got = [[(v["path"], v["keyword"]) for v in r["violations"]] for r in cs.annotate(df).collect()]
     assert got == [[], [("", "maxLength")], [("", "maxLength"), ("", "required")]]
+
+
+@pytest.mark.parametrize("number", ["100000000000000000000", "1e20", "5.0", "12e1"])
+def test_large_whole_numbers_are_integers(spark, number):
+    schema = '{"type": "object", "properties": {"n": {"type": "integer", "maximum": 1e21}}}'
+    assert validate(spark, f'{{"n":{number}}}', schema) == (True, [])
+
+
+@pytest.mark.parametrize("number", ["1.0000000000000000001", "15e-1", "0.5"])
+def test_numbers_with_a_fraction_are_not_integers(spark, number):
+    schema = '{"type": "object", "properties": {"n": {"type": "integer"}}}'
+    assert validate(spark, f'{{"n":{number}}}', schema) == (False, [("/n", "type")])
+
+
+def test_an_integer_too_large_for_its_column_is_null(spark):
+    row = spark.createDataFrame([('{"n":10000000000000000000}',), ('{"n":7.0}',)], "body string")
+    found = row.select(jf.integer_member(jf.strict_parse(F.col("body")), "n").alias("n")).collect()
+    assert [r.n for r in found] == [None, 7]
+
+
+@pytest.mark.parametrize("document", ['[{"event_type":"A"}]', '[{"schema":{}}]', '[{"event_type":"A","schema":{}}] junk', '["A"]'])
+def test_seed_stops_at_an_incomplete_upload(spark, document):
+    uploads = spark.createDataFrame([(1, None, document)], schemas.TABLES["contract_uploads"])
+    with pytest.raises(ContractError, match="upload 1"):
+        seed_registry(contracts_df(spark, []), uploads)

@@ -111,7 +111,7 @@ def integer_member(parsed: Column, name: str) -> Column:
     value = member(parsed, name)
     dec = as_decimal(value)
     return F.when(
-        (value_kind(value) == "number") & (dec == F.floor(dec)), dec.cast("bigint")
+        (value_kind(value) == "number") & (dec == F.floor(dec)), dec.try_cast("bigint")
     )
 
 
@@ -122,7 +122,6 @@ def boolean_member(parsed: Column, name: str) -> Column:
 
 
 def is_whole_number(value: Column) -> Column:
-    """A JSON number with no fractional part (``1.0`` and ``1e2`` count)."""
-    dec = as_decimal(value)
-    dbl = as_double(value)
-    return F.coalesce(dec == F.floor(dec), dbl == F.floor(dbl))
+    """A JSON number with no fractional part, of any size (``1.0``, ``1e2`` and ``1e20`` count)."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(text.contains("E"), as_double(value) % 1 == 0).otherwise(text.rlike(r"^-?[0-9]+(\.0*)?$"))

@@ -218,7 +218,9 @@ def _literal_equals(kind: Column, value: Column, literal) -> Column:
 def _bound(kind: Column, value: Column, bound, op: str) -> Column:
     dec = jf.as_decimal(value)
     dbl = jf.as_double(value)
-    b_dec = F.lit(Decimal(str(bound))).cast("decimal(38,18)")
+    exact = Decimal(str(bound))
+    # Bounds beyond what an exact decimal holds are compared as doubles.
+    b_dec = F.lit(str(exact) if abs(exact) < Decimal(10) ** 20 else None).cast("decimal(38,18)")
     b_dbl = F.lit(float(bound))
     if op == ">=":
         cmp = F.coalesce(dec >= b_dec, dbl >= b_dbl)
@@ -493,7 +495,7 @@ class ContractSet:
 
 
 def _upload_entries(uploads: DataFrame) -> DataFrame:
-    doc = F.try_parse_json(F.col("document"))
+    doc = jf.strict_parse(F.col("document"))
     entries = uploads.select(
         "upload_id",
         F.col("document"),
@@ -513,10 +515,12 @@ def _upload_entries(uploads: DataFrame) -> DataFrame:
         "pos",
         (F.col("doc").isNotNull() & F.col("items").isNotNull()).alias("doc_ok"),
         F.col("item").isNotNull().alias("has_item"),
-        (
+        # A missing member has no kind at all, which must count as wrong too.
+        F.coalesce(
             (jf.value_kind(F.col("item")) == "object")
             & (jf.value_kind(et_value) == "string")
-            & (jf.value_kind(schema_value) == "object")
+            & (jf.value_kind(schema_value) == "object"),
+            F.lit(False),
         ).alias("item_ok"),
         F.try_variant_get(F.col("item"), "$.event_type", "string").alias("event_type"),
         F.to_json(schema_value).alias("schema"),

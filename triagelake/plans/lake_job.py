@@ -122,9 +122,9 @@ class IncrementalSilver:
     2. finds where its keys' current winners live by a semi-join that reads
        only the state's key and day columns;
     3. reads the state of those days plus the new winners' days (partition
-       pruning), merges them per key, stages the result and overwrites just
-       those state days, clearing any left empty;
-    4. rewrites the same silver days from the merged state.
+       pruning), merges them per key and stages the result;
+    4. rewrites those days of silver, clearing any left empty, and then the
+       same days of the state.
 
     Change time decides, not arrival, so a late old change never wins; a tie
     keeps the earlier increment, so a replayed increment changes nothing.
@@ -180,13 +180,13 @@ class IncrementalSilver:
         merged = _with_day(self._reduce(touched_state.select(*WINNER_COLUMNS).unionByName(new.select(*WINNER_COLUMNS))))
         merged.write.mode("overwrite").parquet(f"{work}/merged")
         merged = spark.read.schema(STATE).parquet(f"{work}/merged")
-        st.write_days(merged, self.state_table, self.state_root, STATE, days_touched=days)
 
         live = merged.where(F.col("event_name").isin(*sv.LIVE_OPERATIONS))
         rows = sv.silver_time_columns(live.drop("processed_at", "increment", *DAY), processed_at).drop("processed_at")
         rows = rows.join(live.select(*sv.KEY, "processed_at"), sv.KEY)
-        silver_days = {d for d in days if d != (0, 0, 0)}
-        st.write_silver(rows.select(*sv.SILVER_COLUMNS), self.silver_table, self.silver_root, days_touched=silver_days)
+        st.write_silver(rows.select(*sv.SILVER_COLUMNS), self.silver_table, self.silver_root, days_touched=days)
+        # State goes last: until it is written, a replay still finds the days that its keys leave.
+        st.write_days(merged, self.state_table, self.state_root, STATE, days_touched=days)
         return {"days": sorted(days)}
 
     def silver(self) -> DataFrame:

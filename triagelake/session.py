@@ -61,16 +61,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
+    """Spread rows over ``triagelake.inputPartitions`` before CPU-heavy work, if the session sets it.
 
-    A large input already arrives in many scan partitions and is returned
-    as is; only an input with fewer partitions than the cluster's default
-    parallelism (a small file, a single row group) is spread round-robin.
-    Streams are returned as they are.
+    Meant for inputs that arrive in a few large row groups, which few tasks
+    would read.  Without the setting, and for streams, rows stay where the scan
+    puts them.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get("triagelake.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
