@@ -109,13 +109,42 @@ def test_registry_problems():
     assert contract_problem("{") == "not_json"
     assert contract_problem("[]") == "not_json"
     assert contract_problem('{"type": "object", "$schema": "x"}') == "$schema"
-    assert contract_problem('{"properties": {"a": {"pattern": "("}}}') == "pattern"
+    assert contract_problem('{"properties": {"a": {"pattern": 5}}}') == "pattern"
     assert contract_problem('{"properties": {"a": {"type": "int"}}}') == "type"
     assert contract_problem('{"properties": {"a": {"minimum": "1"}}}') == "minimum"
     assert contract_problem('{"properties": {"a": {"format": "email"}}}') == "format"
     assert contract_problem(CREDIT) is None
 
 
+def test_patterns_are_checked_by_the_engine_that_matches_them(spark):
+    patterns = {r"(?<y>[0-9]+)": True, r"\\p{L}": True, "^[[]": True, "(?P<y>a)": False, "a{2,1}": False}
+    df = contracts_df(spark, [(p, '{"properties": {"a": {"pattern": "%s"}}}' % p) for p in patterns])
+    assert {r["event_type"]: r["ok"] for r in registry_check(df).collect()} == patterns
+
+
+def test_patterns_keep_their_meaning(spark):
+    cases = [("^[[]$", "[", True), ("^[a&&b]+$", "&b", True), (r"^\s$", "\u00a0", True), ("^.$", "\u0085", True), ("^[^]$", "\n", True)]
+    for pattern, text, found in cases:
+        df = spark.createDataFrame([(text,)], "t string")
+        assert df.select(F.col("t").rlike(ecma_to_java_regex(pattern))).first()[0] is found, pattern
+
+
+def test_numbers_of_any_size_and_precision(spark):
+    def passes(schema, value):
+        contracts = ContractSet([("A", '{"properties": {"n": %s}}' % schema)])
+        df = spark.createDataFrame([('{"n": %s}' % value, "A")], "body string, event_type string")
+        return contracts.annotate(df).first()["valid"]
+
+    assert passes('{"type": "integer"}', "1e20")
+    assert not passes('{"type": "integer"}', "1.0000000000000000001")
+    assert passes('{"maximum": 1000}', "1000.000") and passes('{"minimum": 0}', "12345678901234567890123")
+    assert not passes('{"maximum": 1000}', "1000.0000000000000000001")
+    assert not passes('{"minimum": 0}', "-0.0000000000000000000001")
+    assert passes('{"maximum": 1e21}', "1000") and not passes('{"maximum": 1e21}', "1e22")
+    assert passes('{"maximum": 1e60}', "1e59") and passes('{"enum": [0.1, 7]}', "7.0")
+    assert not passes('{"enum": [0.1]}', "0.1000000000000000000001")
+
+
 def test_registry_check_stops_naming_the_contract(spark):
     df = contracts_df(spark, [("GOOD", CREDIT), ("BAD", '{"properties": {"a": {"pattern": "("}}}')])
     rows = {r["event_type"]: (r["ok"], r["problem"]) for r in registry_check(df).collect()}

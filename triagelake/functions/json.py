@@ -8,6 +8,8 @@ is parsed twice in total and the parsed VARIANT is reused downstream.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,8 +88,18 @@ def member(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, member_path(name), "variant")
 
 
-def as_decimal(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "decimal(38,18)")
+def beside(value: Column, number: Decimal) -> tuple[Column, Column]:
+    """A JSON number and a constant as decimals that compare exactly.
+
+    The decimals have as many places as the constant's whole digits leave.
+    The first is null for numbers with more whole digits than the constant,
+    and both are for constants beyond 38 digits; compare those as doubles.
+    """
+    whole = number.adjusted() + 1
+    if whole > 38:
+        return F.lit(None), F.lit(None)
+    kind = f"decimal(38,{38 - max(whole, 0)})"
+    return F.try_variant_get(value, "$", kind), F.lit(format(number, "f")).cast(kind)
 
 
 def as_double(value: Column) -> Column:
@@ -109,9 +121,8 @@ def number_member(parsed: Column, name: str) -> Column:
 def integer_member(parsed: Column, name: str) -> Column:
     """A JSON number member with no fractional part as bigint, else null."""
     value = member(parsed, name)
-    dec = as_decimal(value)
     return F.when(
-        (value_kind(value) == "number") & (dec == F.floor(dec)), dec.try_cast("bigint")
+        (value_kind(value) == "number") & is_whole_number(value), F.try_variant_get(value, "$", "bigint")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,33 +14,39 @@ DATE_TIME_RE = (
 )
 
 
+# What ECMA-262 counts as white space (\s), and what its dot leaves out.
+ECMA_SPACES = r"\t\n\x0B\f\r \u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF"
+ECMA_LINE_ENDS = r"\n\r\u2028\u2029"
+_OUTSIDE_CLASS = {
+    "$": r"\z",
+    ".": f"[^{ECMA_LINE_ENDS}]",
+    r"\s": f"[{ECMA_SPACES}]",
+    r"\S": f"[^{ECMA_SPACES}]",
+    "[]": "(?!)",
+    "[^]": "(?s:.)",
+}
+_INSIDE_CLASS = {"[": r"\[", "&": r"\&", r"\s": ECMA_SPACES, r"\S": f"[^{ECMA_SPACES}]"}
+_REGEX_TOKEN = re.compile(r"\\.|\[\^?\]|.", re.DOTALL)
+
+
 def ecma_to_java_regex(pattern: str) -> str:
     """Rewrite an ECMA-262 pattern for Java's engine (Spark's RLIKE).
 
-    In ECMA-262 without the multiline flag ``$`` matches only at the very end
-    of the input, while Java's ``$`` also matches before a final line break;
-    each unescaped ``$`` outside a character class becomes ``\\z``.
+    Java's ``$`` also matches before a final line break, its ``.`` and ``\\s``
+    cover other characters, and inside a class it reads ``[`` and ``&&`` as
+    set operators.
     """
     out = []
     in_class = False
-    i = 0
-    while i < len(pattern):
-        ch = pattern[i]
-        if ch == "\\" and i + 1 < len(pattern):
-            out.append(pattern[i : i + 2])
-            i += 2
-            continue
-        if in_class:
-            if ch == "]":
-                in_class = False
-        elif ch == "[":
-            in_class = True
-        elif ch == "$":
-            out.append(r"\z")
-            i += 1
-            continue
-        out.append(ch)
-        i += 1
+    at = 0
+    while at < len(pattern):
+        token = _REGEX_TOKEN.match(pattern, at).group()
+        if in_class and token[0] == "[":
+            token = "["
+        at += len(token)
+        out.append((_INSIDE_CLASS if in_class else _OUTSIDE_CLASS).get(token, token))
+        if token in ("[", "]"):
+            in_class = token == "["
     return "".join(out)
 
 

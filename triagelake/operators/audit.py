@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagelake.sources.messages import DELIVERY_KEY
+
 # What store_error_summary returns, stated in SQL over the store_faults table.
 STORE_ERROR_SUMMARY_SQL = """
 WITH f AS (SELECT DISTINCT * FROM store_faults),
@@ -123,3 +125,41 @@ def store_error_summary(classified_faults: DataFrame) -> DataFrame:
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
     )
+
+
+def delivery_latency(outcomes: DataFrame, spans: DataFrame) -> DataFrame:
+    """How long triage worked on deliveries, per event type and outcome, in whole milliseconds.
+
+    ``spans`` has ``message_id, attempt, started_at, ended_at``.  Deliveries are
+    first counted by duration, so the exact percentiles come from a running
+    count over the distinct durations, however many deliveries a group has.
+    A span that ends before it starts has no duration.
+    """
+    group = ["event_type", "outcome"]
+    micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    timed = spans.dropDuplicates(DELIVERY_KEY).select(
+        *DELIVERY_KEY,
+        F.when(micros >= 0, F.floor(micros / 1000)).alias("ms"),
+        F.col("ended_at").isNull().alias("cut_off"),
+    )
+    by_duration = outcomes.select(*DELIVERY_KEY, *group).join(timed, DELIVERY_KEY, "left").groupBy(*group, "ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("cut_off").alias("cut_off")
+    )
+    whole = Window.partitionBy(*group)
+    n_timed = F.when(F.col("ms").isNotNull(), F.col("n")).otherwise(0)
+    ranked = by_duration.select(
+        "*",
+        n_timed.alias("timed"),
+        F.sum(n_timed).over(whole).alias("total"),
+        F.sum(n_timed).over(whole.orderBy("ms")).alias("up_to"),
+    )
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("deliveries"),
+        F.sum("timed").alias("timed"),
+        F.sum("cut_off").alias("unfinished"),
+        *[
+            F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("ms"))).alias(f"p{p}_ms")
+            for p in (50, 95, 99)
+        ],
+        F.max("ms").alias("max_ms"),
+    )

@@ -1,9 +1,9 @@
 """Change feed: capture, split, parse, quarantine and flatten change records.
 
 Landed lines may hold several records back to back (``{...}{...}``).  They are
-split by a string-aware regular expression in the JVM, so ``}{`` inside a
-JSON string never cuts a record, and a record cut off at the end of a line
-stays whole as the last piece.
+cut where the depth of brackets outside strings returns to zero, so ``}{``
+inside a JSON string never cuts a record, and a record cut off at the end of a
+line stays whole as the last piece.
 """
 
 from __future__ import annotations
@@ -15,23 +15,64 @@ from triagelake.functions import json as jf
 from triagelake.functions.text import day_from_path
 from triagelake.session import spread_for_cpu
 
-# One record piece: runs of text outside strings, whole strings (the closing
-# quote may be missing when a line is cut off), and any '}' not followed by
-# the '{' of the next record; the piece ends at that closing '}'.
-RECORD_PIECE_RE = r'((?:[^"}]++|"(?:[^"\\]++|\\.)*+"?|\}(?!\s*\{))++\}?)'
+# Text up to and with the next bracket outside strings, or the rest of the line.
+# A string's closing quote may be missing when a line is cut off.
+_NO_BRACKET = r'(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+"?)'
+TO_BRACKET_RE = rf"(?s){_NO_BRACKET}*+[{{}}\[\]]|{_NO_BRACKET}++"
 JSON_WS_EDGES_RE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 IMAGE_FIELDS = ("id", "client_id", "event_id", "event_type", "payload", "created_at")
 OPERATION_RANK = {"REMOVE": 3, "MODIFY": 2, "INSERT": 1}
 
 
+def _record_spans(parts: Column) -> Column:
+    """First part and number of parts of each record, from a line's parts that end in brackets."""
+
+    def span(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), (end - start + 1).alias("size")))
+
+    def step(seen: Column, part: Column) -> Column:
+        at, depth = seen["at"] + 1, seen["depth"]
+        opens = part.endswith("{") | part.endswith("[")
+        closes = part.endswith("}") | part.endswith("]")
+        complete = part.endswith("}") & (depth == 1)
+        return F.struct(
+            at.alias("at"),
+            F.when(opens, depth + 1).when(closes, F.greatest(depth - 1, F.lit(0))).otherwise(depth).alias("depth"),
+            F.when(complete, at + 1).otherwise(seen["start"]).alias("start"),
+            F.when(complete, F.concat(seen["spans"], span(seen["start"], at))).otherwise(seen["spans"]).alias("spans"),
+        )
+
+    nothing = F.struct(
+        F.lit(0).alias("at"),
+        F.lit(0).alias("depth"),
+        F.lit(1).alias("start"),
+        F.array().cast("array<struct<start:int,size:int>>").alias("spans"),
+    )
+    return F.aggregate(
+        parts,
+        nothing,
+        step,
+        lambda seen: F.when(
+            seen["start"] <= seen["at"], F.concat(seen["spans"], span(seen["start"], seen["at"]))
+        ).otherwise(seen["spans"]),
+    )
+
+
 def split_concatenated_json(lines: DataFrame) -> DataFrame:
-    """One row per record piece of each line: ``path, line_no, seq, record``."""
-    pieces = F.regexp_extract_all(F.col("value"), F.lit(RECORD_PIECE_RE), 1)
+    """One row per record piece of each line: ``path, line_no, seq, record``.
+
+    A record ends at the ``}`` that closes its top-level object; what never
+    closes is kept whole as the last piece.
+    """
+    parts = lines.select("path", "line_no", F.regexp_extract_all("value", F.lit(TO_BRACKET_RE), F.lit(0)).alias("parts"))
+    pieces = F.transform(
+        _record_spans(F.col("parts")), lambda s: F.array_join(F.slice("parts", s["start"], s["size"]), "")
+    )
     trimmed = F.filter(
         F.transform(pieces, lambda p: F.regexp_replace(p, JSON_WS_EDGES_RE, "")), lambda p: p != ""
     )
-    return lines.select(
+    return parts.select(
         "path", "line_no", F.posexplode(trimmed).alias("pos", "record")
     ).select("path", "line_no", (F.col("pos") + 1).cast("int").alias("seq"), "record")
 

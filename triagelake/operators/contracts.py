@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -21,7 +20,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from triagelake.functions import json as jf
 from triagelake.functions.text import ecma_to_java_regex, is_calendar_date, is_rfc3339
@@ -55,12 +53,12 @@ def _reject_constant(name: str):
 
 
 def parse_json_text(text: str):
-    """Strict JSON parse (no NaN or Infinity)."""
-    return json.loads(text, parse_constant=_reject_constant)
+    """Strict JSON parse (no NaN or Infinity) that keeps every digit of a number."""
+    return json.loads(text, parse_constant=_reject_constant, parse_float=Decimal)
 
 
 def _is_number(x) -> bool:
-    return isinstance(x, (int, float)) and not isinstance(x, bool) and math.isfinite(x)
+    return isinstance(x, (int, float, Decimal)) and not isinstance(x, bool) and math.isfinite(x)
 
 
 def schema_problem(node) -> str | None:
@@ -90,10 +88,6 @@ def schema_problem(node) -> str | None:
         elif key == "pattern":
             if not isinstance(arg, str):
                 return key
-            try:
-                re.compile(arg)
-            except re.error:
-                return key
         elif key in ("minimum", "maximum"):
             if not _is_number(arg):
                 return key
@@ -116,31 +110,42 @@ def contract_problem(schema_text: str | None) -> str | None:
     return schema_problem(doc)
 
 
-_CHECK_TYPE = StructType([StructField("problem", StringType())])
+def patterns_of(node) -> list[str]:
+    """Every pattern of a usable schema, as the running job will match it."""
+    own = [ecma_to_java_regex(node["pattern"])] if "pattern" in node else []
+    return own + [p for sub in node.get("properties", {}).values() for p in patterns_of(sub)]
 
 
 def registry_check(contracts: DataFrame) -> DataFrame:
     """One row per registry row: ``event_type, ok, problem``.
 
     Runs as a Spark job over every row; the per-contract check is a small
-    Python helper applied to Arrow batches.
+    Python helper applied to Arrow batches.  Patterns are then compiled by the
+    engine that will match them, so a contract that passes cannot fail a job.
     """
 
     def check(batches):
         for pdf in batches:
+            problems = [contract_problem(s) for s in pdf["schema"]]
             yield pd.DataFrame(
                 {
                     "event_type": pdf["event_type"],
-                    "problem": [contract_problem(s) for s in pdf["schema"]],
+                    "problem": problems,
+                    "patterns": [
+                        [] if problem else patterns_of(parse_json_text(s))
+                        for s, problem in zip(pdf["schema"], problems, strict=True)
+                    ],
                 }
             )
 
     checked = contracts.select("event_type", "schema").mapInPandas(
-        check, "event_type string, problem string"
+        check, "event_type string, problem string, patterns array<string>"
     )
-    return checked.select(
-        "event_type", F.col("problem").isNull().alias("ok"), "problem"
+    compiled = F.transform(
+        "patterns", lambda p: F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), p)
     )
+    problem = F.coalesce("problem", F.when(F.exists(compiled, lambda p: p.isNull()), F.lit("pattern")))
+    return checked.select("event_type", problem.isNull().alias("ok"), problem.alias("problem"))
 
 
 def assert_registry_usable(contracts: DataFrame) -> None:
@@ -207,26 +212,19 @@ def _literal_equals(kind: Column, value: Column, literal) -> Column:
         return (kind == "boolean") & (F.try_variant_get(value, "$", "boolean") == F.lit(literal))
     if isinstance(literal, str):
         return (kind == "string") & (F.try_variant_get(value, "$", "string") == F.lit(literal))
-    if isinstance(literal, (int, float)):
-        dec = jf.as_decimal(value)
-        exact = dec == F.lit(Decimal(str(literal))).cast("decimal(38,18)")
-        return (kind == "number") & F.coalesce(exact, jf.as_double(value) == F.lit(float(literal)))
-    canonical = json.dumps(literal, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(literal, (int, Decimal)):
+        exact, number = jf.beside(value, Decimal(literal))
+        return (kind == "number") & F.coalesce(exact == number, jf.as_double(value) == F.lit(float(literal)))
+    canonical = json.dumps(literal, separators=(",", ":"), ensure_ascii=False, default=float)
     return F.to_json(value) == F.to_json(F.parse_json(F.lit(canonical)))
 
 
 def _bound(kind: Column, value: Column, bound, op: str) -> Column:
-    dec = jf.as_decimal(value)
-    dbl = jf.as_double(value)
-    exact = Decimal(str(bound))
-    # Bounds beyond what an exact decimal holds are compared as doubles.
-    b_dec = F.lit(str(exact) if abs(exact) < Decimal(10) ** 20 else None).cast("decimal(38,18)")
-    b_dbl = F.lit(float(bound))
+    exact, number = jf.beside(value, Decimal(bound))
+    double = jf.as_double(value)
     if op == ">=":
-        cmp = F.coalesce(dec >= b_dec, dbl >= b_dbl)
-    else:
-        cmp = F.coalesce(dec <= b_dec, dbl <= b_dbl)
-    return cmp
+        return F.coalesce(exact >= number, double >= F.lit(float(bound)))
+    return F.coalesce(exact <= number, double <= F.lit(float(bound)))
 
 
 def _violation_array(rules: list["Rule"]) -> Column:

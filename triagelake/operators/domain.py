@@ -98,7 +98,9 @@ def typed_credit_analyses(live: DataFrame) -> DataFrame:
 
 def closed_accounts(live: DataFrame) -> DataFrame:
     rows = live.where(F.col("event_type") == "ACCOUNT_CLOSED").withColumn("__p", jf.strict_parse(F.col("payload")))
-    return rows.select("client_id", jf.string_member(F.col("__p"), "account_id").alias("account_id"))
+    return rows.select(
+        "client_id", jf.string_member(F.col("__p"), "account_id").alias("account_id"), _time("closed_at")(F.col("__p")).alias("closed_at")
+    )
 
 
 def daily_transaction_totals(tx: DataFrame) -> DataFrame:

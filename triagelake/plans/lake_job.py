@@ -50,7 +50,7 @@ def write_quarantine(staged: DataFrame, root: str) -> DataFrame:
     """Quarantined records, partitioned by landing day and error type."""
     q = ch.raw_quarantine(staged)
     q.write.mode("overwrite").partitionBy("landing_day", "error_type").parquet(root)
-    return q
+    return q.sparkSession.read.schema(q.schema).parquet(root).select(*q.columns)
 
 
 def run_raw_to_silver(

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake import schemas
-from triagelake.operators import audit, checks, deadletter, domain, graph, profiling, silver as sv, store, triage as tr
+from triagelake.operators import accounts, audit, checks, deadletter, domain, graph, profiling, silver as sv, store, trace
+from triagelake.operators import triage as tr
 from triagelake.operators import changes as ch
 from triagelake.operators.contracts import ContractSet, registry_check, seed_registry
 from triagelake.plans import lake_job, triage_job
-from triagelake.session import configure, work_root
+from triagelake.session import configure, staged, work_root
 from triagelake.sources import messages as msg
 from triagelake.sources import raw_zone as rz
 from triagelake.sources import silver_table as st
@@ -93,7 +94,18 @@ def retry_set(spark, tables_dir):
 
 
 def outcome_log(spark, tables_dir):
-    return audit.outcome_log(_outcomes(spark, tables_dir))
+    return staged(audit.outcome_log(_outcomes(spark, tables_dir)), "outcome_log")
+
+
+def delivery_latency(spark, tables_dir):
+    return audit.delivery_latency(_outcomes(spark, tables_dir), _t(spark, tables_dir, "delivery_spans"))
+
+
+def event_trace(spark, tables_dir):
+    return trace.event_trace(
+        _outcomes(spark, tables_dir), _t(spark, tables_dir, "stored_events"), _t(spark, tables_dir, "dead_letters"),
+        sv.latest_state(_flat(spark, tables_dir)),
+    )
 
 
 def triage_metrics(spark, tables_dir):
@@ -126,7 +138,14 @@ def dead_letter_write(spark, tables_dir):
 
 
 def retry_redrive(spark, tables_dir):
-    return deadletter.retry_redrive(_outcomes(spark, tables_dir), DEFAULT_NOW)
+    """Write the retry table, and add deliveries past their last attempt to the dead letters."""
+    outcomes = _outcomes(spark, tables_dir)
+    letters = TableLog(
+        spark, f"{work_root(spark, 'retry_redrive')}/dead_letters", schemas.DEAD_LETTERS, _t(spark, tables_dir, "dead_letters")
+    )
+    redriven = deadletter.dead_letter_rows(outcomes).where("route = 'redrive'")
+    letters.write_batch(redriven.withColumn("dead_lettered_at", store.ts_literal(DEFAULT_NOW)), 1)
+    return staged(deadletter.retry_redrive(outcomes, DEFAULT_NOW), "retries")
 
 
 def backlog_counts(spark, tables_dir):
@@ -349,7 +368,7 @@ def change_json_parse(spark, tables_dir):
 
 
 def raw_quarantine(spark, tables_dir):
-    return ch.raw_quarantine(_changes(spark, tables_dir))
+    return lake_job.write_quarantine(_changes(spark, tables_dir), work_root(spark, "quarantine"))
 
 
 def change_flatten(spark, tables_dir):
@@ -417,7 +436,13 @@ def silver_daily_tenant_counts(spark, tables_dir):
 
 
 def raw_retention(spark, tables_dir):
-    return rz.raw_retention(_t(spark, tables_dir, "raw_changes"), DEFAULT_RETENTION_AS_OF)
+    """Expire old landing days in a copy of the raw zone; the given lines stay."""
+    lines = _t(spark, tables_dir, "raw_changes")
+    root, table = work_root(spark, "raw_zone"), _table_name("raw_zone")
+    rz.copy_lines(lines, root)
+    rz.register_raw_zone(spark, table, f"{root}/{rz.RAW_FOLDER}")
+    rz.expire_raw_days(spark, table, lines, DEFAULT_RETENTION_AS_OF)
+    return rz.raw_retention(lines, DEFAULT_RETENTION_AS_OF)
 
 
 def typed_transactions(spark, tables_dir):
@@ -464,6 +489,17 @@ def pix_key_directory(spark, tables_dir):
     return domain.pix_key_directory(_live(spark, tables_dir))
 
 
+def account_ledger(spark, tables_dir):
+    return accounts.account_ledger(_live(spark, tables_dir))
+
+
+def account_life_audit(spark, tables_dir):
+    live = _live(spark, tables_dir)
+    return accounts.account_life_audit(
+        domain.typed_transactions(live), domain.typed_accounts(live), domain.closed_accounts(live)
+    )
+
+
 def account_link_components(spark, tables_dir):
     return graph.account_link_components(domain.typed_accounts(_live(spark, tables_dir)))
 

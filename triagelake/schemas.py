@@ -84,6 +84,15 @@ RAW_LINES = StructType(
     ]
 )
 
+DELIVERY_SPANS = StructType(
+    [
+        StructField("message_id", StringType()),
+        StructField("attempt", IntegerType()),
+        StructField("started_at", TimestampType()),
+        StructField("ended_at", TimestampType()),
+    ]
+)
+
 SILVER = StructType(
     [
         StructField("id", StringType()),
@@ -107,6 +116,7 @@ TABLES = {
     "contract_uploads": CONTRACT_UPLOADS,
     "stored_events": STORED_EVENTS,
     "store_faults": STORE_FAULTS,
+    "delivery_spans": DELIVERY_SPANS,
     "dead_letters": DEAD_LETTERS,
     "raw_changes": RAW_LINES,
 }

@@ -93,6 +93,12 @@ def raw_retention(lines: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame
     )
 
 
+def copy_lines(lines: DataFrame, root: str) -> None:
+    """Write landed lines into the day folders of another raw zone."""
+    day = day_from_path(F.col("path"))
+    land_records(lines.select(F.col("value").alias("record"), day.cast("timestamp").alias("arrival")), root)
+
+
 def register_raw_zone(spark: SparkSession, table: str, raw_root: str) -> None:
     """Catalog table over the landed text files, partitioned by their day folders."""
     spark.sql(
