@@ -40,8 +40,9 @@ FORMATS = ("date", "date-time")
 
 
 # The registry check runs in Python workers, which may not have this package
-# installed; ship this module's functions with the task instead.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# installed; ship the functions of these modules with the task instead.
+for _module in (__name__, ecma_to_java_regex.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[_module])
 
 
 class ContractError(ValueError):
