@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.llm import archives, caps, languages, mixing, records, segmentations, simhash, token_counts, top_k, toxicity
+from triagelake.llm import archives, caps, languages, manifest, mixing, records, segmentations, simhash, token_counts, top_k, toxicity, tries
 from triagelake.llm.vocabulary import tokenizer_file
 from triagelake.session import configure, work_root
 
@@ -134,3 +134,20 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 def mixed_sources(documents: DataFrame) -> DataFrame:
     """The documents as often as a mix with weights 1, 2 and 3 by turns takes them."""
     return mixing.mixed_documents(documents, cap=3)
+
+
+def manifest_check(documents: DataFrame, height: int = manifest.HEIGHT) -> DataFrame:
+    """Build the manifest of ``documents`` and check the texts in their column ``received`` against it."""
+    first = ["doc_id", "source", "lang", "n_chars"]
+    leaves = prepared(documents).select(
+        "doc_id", "source", manifest.record_digest([*first, "text"]).alias("leaf"), manifest.record_digest([*first, "received"]).alias("as_received")
+    )
+    checked = manifest.with_proofs(leaves, "source", "doc_id", height).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), manifest.folded("as_received").alias("folded_root")
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """What conversations share from their first turn on: one row for each distinct beginning."""
+    return tries.prefix_trie(prepared(conversations))
