@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.llm import archives, caps, languages, manifest, mixing, records, segmentations, simhash, token_counts, top_k, toxicity, tries
+from triagelake.llm import archives, caps, languages, manifest, mixing, records, repeats, segmentations, simhash, token_counts, top_k, toxicity, tries
 from triagelake.llm.vocabulary import tokenizer_file
 from triagelake.session import configure, work_root
 
@@ -151,3 +151,9 @@ def manifest_check(documents: DataFrame, height: int = manifest.HEIGHT) -> DataF
 def conversation_prefixes(conversations: DataFrame) -> DataFrame:
     """What conversations share from their first turn on: one row for each distinct beginning."""
     return tries.prefix_trie(prepared(conversations))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that every document loses when passages stay only where they stand first, and a digest of the rest."""
+    kept = repeats.without_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
