@@ -30,7 +30,7 @@ def tables_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-def attrs(client_id="client-1", event_id="evt-1", event_type="profile.created", **extra):
+def attrs(client_id="tn-a", event_id="e-1", event_type="limit.changed", **extra):
     """Message attributes as the queue delivers them (String values unless given)."""
     out = {}
     for key, value in (("client_id", client_id), ("event_id", event_id), ("event_type", event_type)):

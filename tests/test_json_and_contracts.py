@@ -174,7 +174,7 @@ def test_attributes_helper(spark):
     from triagelake.sources.messages import envelope_extract
 
     row = envelope_extract(df).first()
-    assert (row["client_id"], row["event_id"], row["event_type"]) == ("", "evt-1", "profile.created")
+    assert (row["client_id"], row["event_id"], row["event_type"]) == ("", "e-1", "limit.changed")
 
 
 def test_extra_checks_plug_in(spark):

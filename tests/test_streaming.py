@@ -11,19 +11,19 @@ from triagelake.streaming.triage_stream import read_message_stream, run_stream_t
 from tests.conftest import attrs
 from tests.helpers import contracts_df, empty, messages_df
 
-PROFILE = '{"type": "object", "properties": {"id": {"type": "string"}}, "required": ["id"]}'
+LIMIT = '{"type": "object", "required": ["account"], "properties": {"account": {"type": "string"}}}'
 NOW = dt.datetime(2026, 3, 2)
 
 FIRST = [
-    ("m1", '{"id":"1"}', attrs(event_id="k1"), 100, 1),
+    ("m1", '{"account":"1"}', attrs(event_id="k1"), 100, 1),
     ("m2", "{", attrs(event_id="k2"), 110, 1),
-    ("m3", '{"id":1}', attrs(event_id="k3"), 120, 1),
+    ("m3", '{"account":1}', attrs(event_id="k3"), 120, 1),
 ]
 # The second file holds an earlier delivery of k1, so it must win across micro-batches.
 SECOND = [
-    ("m4", '{"id":"0"}', attrs(event_id="k1"), 50, 1),
-    ("m1", '{"id":"1"}', attrs(event_id="k1"), 100, 1),
-    ("m5", '{"id":"5"}', attrs(client_id="client-2", event_id="k1"), 130, 1),
+    ("m4", '{"account":"0"}', attrs(event_id="k1"), 50, 1),
+    ("m1", '{"account":"1"}', attrs(event_id="k1"), 100, 1),
+    ("m5", '{"account":"5"}', attrs(client_id="tn-b", event_id="k1"), 130, 1),
 ]
 
 
@@ -35,10 +35,10 @@ def write_files(spark, root):
 def test_stream_triage_equals_batch(spark, tmp_path):
     source = str(tmp_path / "in")
     write_files(spark, source)
-    cdf = contracts_df(spark, [("profile.created", PROFILE)])
+    cdf = contracts_df(spark, [("limit.changed", LIMIT)])
     stored = empty(spark, schemas.STORED_EVENTS)
     job = run_stream_triage(spark, source, cdf, stored, None, str(tmp_path / "out"), str(tmp_path / "ck"), NOW, 1)
-    batch = triage(messages_df(spark, FIRST + SECOND), ContractSet([("profile.created", PROFILE)]), stored, None)
+    batch = triage(messages_df(spark, FIRST + SECOND), ContractSet([("limit.changed", LIMIT)]), stored, None)
     assert sorted(job.decisions().collect()) == sorted(batch.select(*TRIAGE_COLUMNS).collect())
     outcomes = {r["message_id"]: r["outcome"] for r in job.decisions().collect()}
     assert outcomes == {"m1": "duplicate", "m2": "malformed_json", "m3": "contract_violation", "m4": "stored",
@@ -50,12 +50,12 @@ def test_stream_triage_equals_batch(spark, tmp_path):
 def test_stream_monitors_equal_batch(spark, tmp_path):
     source = str(tmp_path / "in")
     write_files(spark, source)
-    cs = ContractSet([("profile.created", PROFILE)])
+    cs = ContractSet([("limit.changed", LIMIT)])
     stored = empty(spark, schemas.STORED_EVENTS)
     counts = monitors.run_outcome_counts(read_message_stream(spark, source, 1), cs, None, stored, str(tmp_path / "c"))
     got = {(r["client_id"], r["outcome"]): r["deliveries"] for r in counts.collect()}
-    assert got == {("client-1", "stored"): 1, ("client-1", "duplicate"): 1, ("client-1", "malformed_json"): 1,
-                   ("client-1", "contract_violation"): 1, ("client-2", "stored"): 1}
+    assert got == {("tn-a", "stored"): 1, ("tn-a", "duplicate"): 1, ("tn-a", "malformed_json"): 1,
+                   ("tn-a", "contract_violation"): 1, ("tn-b", "stored"): 1}
     windows = monitors.run_rejection_windows(read_message_stream(spark, source, 1), cs, None, str(tmp_path / "w"))
     total = windows.agg(F.sum("deliveries"), F.sum("rejected"), F.sum("malformed")).first()
     assert tuple(total) == (5, 1, 1)

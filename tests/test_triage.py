@@ -12,12 +12,15 @@ from triagelake.sources.tablelog import TableLog
 from tests.conftest import attrs
 from tests.helpers import T0, contracts_df, empty, messages_df
 
-PROFILE = '{"type": "object", "properties": {"id": {"type": "string"}, "birthday": {"type": "string", "format": "date"}}}'
+LIMIT = (
+    '{"type": "object", "required": ["account"], "properties": {"account": {"type": "string"}, '
+    '"limit": {"type": "number"}, "opened": {"type": "string", "format": "date"}}}'
+)
 NOW = dt.datetime(2026, 3, 2, 0, 0, 0, 120000)
 
 
 def contracts(spark):
-    return ContractSet([("profile.created", PROFILE)])
+    return ContractSet([("limit.changed", LIMIT)])
 
 
 def outcomes_of(spark, rows, stored=None, faults=None):
@@ -27,18 +30,21 @@ def outcomes_of(spark, rows, stored=None, faults=None):
     return {(r["message_id"], r["attempt"]): r for r in out.collect()}
 
 
-def test_valid_body_stored_and_invalid_body_dead_lettered(spark):
-    got = outcomes_of(
-        spark,
-        [
-            ("m1", '{"id":"1","birthday":"2003-08-26"}', attrs(event_id="evt-1"), 0, 1),
-            ("m2", '{"id": {"id":"invalid"}}', attrs(event_id="evt-2"), 1, 1),
-        ],
-    )
-    assert (got[("m1", 1)]["outcome"], got[("m1", 1)]["decision"]) == ("stored", "ACK")
-    m2 = got[("m2", 1)]
-    assert (m2["outcome"], m2["decision"], m2["redeliver"], m2["dead_letter_route"]) == (
-        "contract_violation", "TO_DLQ", False, "direct")
+def test_bodies_are_stored_or_dead_lettered_by_their_contract(spark):
+    bodies = {
+        '{"account": "7"}': "stored",
+        '{"limit": 0.5, "account": "7", "opened": "2024-02-29"}': "stored",
+        '{"account": "7", "opened": "2023-02-29"}': "contract_violation",
+        '{"limit": 3}': "contract_violation",
+        '["account"]': "contract_violation",
+    }
+    rows = [(f"m{i}", body, attrs(event_id=f"k{i}"), i, 1) for i, body in enumerate(bodies)]
+    got = outcomes_of(spark, rows)
+    assert [got[f"m{i}", 1]["outcome"] for i in range(len(bodies))] == list(bodies.values())
+    for row in got.values():
+        stored = row["outcome"] == "stored"
+        assert (row["decision"], row["redeliver"], row["dead_letter_route"]) == (
+            ("ACK", False, None) if stored else ("TO_DLQ", False, "direct"))
 
 
 def test_decision_table_precedence(spark):
@@ -47,13 +53,13 @@ def test_decision_table_precedence(spark):
         [
             ("bad", "{'a':1}", attrs(event_type="nope"), 0, 1),  # malformed wins over unknown type
             ("bad3", "{", attrs(), 0, 3),
-            ("unk", "{}", attrs(event_type="Profile.created"), 0, 1),
-            ("nokey", "{}", attrs(event_id=""), 0, 1),
-            ("first", '{"id":"a"}', attrs(event_id="k"), 10, 1),
-            ("later", '{"id":"b"}', attrs(event_id="k"), 20, 1),
-            ("tenant2", '{"id":"a"}', attrs(client_id="client-2", event_id="k"), 30, 1),
-            ("invalid_first", '{"id":1}', attrs(event_id="q"), 0, 1),
-            ("valid_second", '{"id":"1"}', attrs(event_id="q"), 5, 1),
+            ("unk", "{}", attrs(event_type="Limit.changed"), 0, 1),
+            ("nokey", '{"account":"a"}', attrs(event_id=""), 0, 1),
+            ("first", '{"account":"a"}', attrs(event_id="k"), 10, 1),
+            ("later", '{"account":"b"}', attrs(event_id="k"), 20, 1),
+            ("tenant2", '{"account":"a"}', attrs(client_id="tn-b", event_id="k"), 30, 1),
+            ("invalid_first", '{"account":1}', attrs(event_id="q"), 0, 1),
+            ("valid_second", '{"account":"1"}', attrs(event_id="q"), 5, 1),
         ],
     )
     o = {k[0]: v["outcome"] for k, v in got.items()}
@@ -78,17 +84,17 @@ def test_store_faults_and_existing_keys(spark):
         schemas.STORE_FAULTS,
     )
     stored = spark.createDataFrame(
-        [("client-1#old", "client-1", "old", "profile.created", '{"id":"0"}', "2026-01-01T00:00:00Z")],
+        [("tn-a#old", "tn-a", "old", "limit.changed", '{"account":"0"}', "2026-01-01T00:00:00Z")],
         schemas.STORED_EVENTS,
     )
     got = outcomes_of(
         spark,
         [
-            ("r", '{"id":"1"}', attrs(event_id="e1"), 0, 1),
-            ("r3", '{"id":"1"}', attrs(event_id="e2"), 0, 3),
-            ("p", '{"id":"1"}', attrs(event_id="e3"), 0, 1),
-            ("c", '{"id":"1"}', attrs(event_id="e4"), 0, 1),
-            ("o", '{"id":"1651"}', attrs(event_id="old"), 0, 1),
+            ("r", '{"account":"1"}', attrs(event_id="e1"), 0, 1),
+            ("r3", '{"account":"1"}', attrs(event_id="e2"), 0, 3),
+            ("p", '{"account":"1"}', attrs(event_id="e3"), 0, 1),
+            ("c", '{"account":"1"}', attrs(event_id="e4"), 0, 1),
+            ("o", '{"account":"1651"}', attrs(event_id="old"), 0, 1),
         ],
         stored=stored,
         faults=faults,
@@ -105,9 +111,9 @@ def test_store_faults_and_existing_keys(spark):
 
 def test_repeated_rows_count_once_and_order_does_not_matter(spark):
     rows = [
-        ("a", '{"id":"1"}', attrs(event_id="k"), 5, 1),
-        ("a", '{"id":"1"}', attrs(event_id="k"), 5, 1),
-        ("b", '{"id":"2"}', attrs(event_id="k"), 1, 1),
+        ("a", '{"account":"1"}', attrs(event_id="k"), 5, 1),
+        ("a", '{"account":"1"}', attrs(event_id="k"), 5, 1),
+        ("b", '{"account":"2"}', attrs(event_id="k"), 1, 1),
     ]
     one = outcomes_of(spark, rows)
     two = outcomes_of(spark, list(reversed(rows)))
@@ -119,23 +125,23 @@ def test_repeated_rows_count_once_and_order_does_not_matter(spark):
 
 
 def test_stored_row_id_payload_and_created_at(spark):
-    msgs = messages_df(spark, [("m", ' {"id" : "1"} ', attrs(client_id=None, event_id="e"), 0, 1)])
+    msgs = messages_df(spark, [("m", ' {"account" : "1"} ', attrs(client_id=None, event_id="e"), 0, 1)])
     out = triage(msgs, contracts(spark), empty(spark, schemas.STORED_EVENTS), None)
     row = store.stored_event_row(out, NOW).first()
     assert (row["id"], row["client_id"], row["payload"], row["created_at"]) == (
-        "#e", "", ' {"id" : "1"} ', "2026-03-02T00:00:00.12Z")
+        "#e", "", ' {"account" : "1"} ', "2026-03-02T00:00:00.12Z")
     whole = store.stored_event_row(out, dt.datetime(2026, 3, 2)).first()
     assert whole["created_at"] == "2026-03-02T00:00:00Z"
 
 
 def test_batch_job_sinks_and_replay(spark, tmp_path):
     rows = [
-        ("m1", '{"id":"1"}', attrs(event_id="e1"), 0, 1),
+        ("m1", '{"account":"1"}', attrs(event_id="e1"), 0, 1),
         ("m2", "not json", attrs(event_id="e2"), 1, 1),
-        ("m3", '{"id":2}', attrs(event_id="e3", extra=("Binary", None, b"\x00\x01", None, None)), 2, 1),
+        ("m3", '{"account":2}', attrs(event_id="e3", extra=("Binary", None, b"\x00\x01", None, None)), 2, 1),
     ]
     msgs = messages_df(spark, rows)
-    cdf = contracts_df(spark, [("profile.created", PROFILE)])
+    cdf = contracts_df(spark, [("limit.changed", LIMIT)])
     store_log = TableLog(spark, str(tmp_path / "store"), schemas.STORED_EVENTS)
     run = run_batch_triage(spark, msgs, cdf, store_log, None, str(tmp_path / "out"), 1, NOW)
     assert store_log.read().count() == 1
@@ -193,10 +199,10 @@ def test_persister_plug_in_reports_errors_per_delivery(spark):
     msgs = messages_df(
         spark,
         [
-            ("a", '{"id":"1"}', attrs(event_id="slow-1"), 0, 1),
-            ("b", '{"id":"1"}', attrs(event_id="dup-1"), 0, 1),
-            ("c", '{"id":"1"}', attrs(event_id="ok-1"), 0, 1),
-            ("d", '{"id":1}', attrs(event_id="slow-2"), 0, 1),
+            ("a", '{"account":"1"}', attrs(event_id="slow-1"), 0, 1),
+            ("b", '{"account":"1"}', attrs(event_id="dup-1"), 0, 1),
+            ("c", '{"account":"1"}', attrs(event_id="ok-1"), 0, 1),
+            ("d", '{"account":1}', attrs(event_id="slow-2"), 0, 1),
         ],
     )
     out = triage(msgs, contracts(spark), empty(spark, schemas.STORED_EVENTS), throttled_store)

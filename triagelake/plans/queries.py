@@ -19,7 +19,7 @@ from triagelake.operators import accounts, audit, checks, deadletter, domain, gr
 from triagelake.operators import triage as tr
 from triagelake.operators import changes as ch
 from triagelake.operators.contracts import ContractSet, registry_check, seed_registry
-from triagelake.plans import lake_job, triage_job
+from triagelake.plans import lake_job, redelivery_job, triage_job
 from triagelake.session import configure, staged, work_root
 from triagelake.sources import messages as msg
 from triagelake.sources import raw_zone as rz
@@ -85,6 +85,24 @@ def batch_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.decisions()
 
 
+def triage_until_settled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery until none is due again, those that came back among them."""
+    configure(spark)
+    root = work_root(spark, "triage_until_settled")
+    run = redelivery_job.run_until_settled(
+        spark,
+        _t(spark, tables_dir, "messages"),
+        _t(spark, tables_dir, "contracts"),
+        TableLog(spark, f"{root}/event_store", schemas.STORED_EVENTS, _t(spark, tables_dir, "stored_events")),
+        _t(spark, tables_dir, "store_faults"),
+        root,
+        DEFAULT_NOW,
+    )
+    return run.outcomes.select(
+        "message_id", "attempt", "received_at", "returned", "outcome", "decision", "redeliver", "dead_letter_route"
+    )
+
+
 def triage_decision(spark, tables_dir):
     return _outcomes(spark, tables_dir).select(*tr.TRIAGE_COLUMNS)
 
