@@ -11,20 +11,19 @@ from tests.test_lake import DAY1, DAY2, NOW, lines_df, record
 COLUMNS = [c for c in sv.SILVER_COLUMNS if c != "processed_at"]
 
 
-@pytest.mark.parametrize("stop_at", [1, 2])
+@pytest.mark.parametrize("stop_at", ["before silver", "before its state"])
 def test_refresh_replayed_after_a_stop_equals_full_rebuild(spark, tmp_path, monkeypatch, stop_at):
     first = lines_df(spark, [record("INSERT", "t#1", DAY1), record("INSERT", "t#2", None), record("INSERT", "t#3", DAY1)])
     moved = [record("MODIFY", "t#1", DAY2, '{"v":2}'), record("MODIFY", "t#2", DAY2, '{"v":2}')]
     second = lines_df(spark, moved, "2026/03/02")
-    job = IncrementalSilver(spark, str(tmp_path / "part"), f"silver_stopped_{stop_at}")
+    job = IncrementalSilver(spark, str(tmp_path / "part"), f"silver_stopped_{len(stop_at)}")
     job.apply(first, 0, NOW)
-    write, calls = st.write_days, []
+    write = st.write_days
 
     def stopping(*args, **options):
-        calls.append(args)
-        if len(calls) == stop_at:
-            raise RuntimeError("stopped")
-        return write(*args, **options)
+        if stop_at == "before its state":
+            write(*args, **options)
+        raise RuntimeError("stopped")
 
     monkeypatch.setattr(st, "write_days", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -32,7 +31,7 @@ def test_refresh_replayed_after_a_stop_equals_full_rebuild(spark, tmp_path, monk
     monkeypatch.setattr(st, "write_days", write)
     job.apply(second, 1, NOW)
     both, root = first.unionByName(second), str(tmp_path / "silver")
-    table = f"silver_whole_{stop_at}"
+    table = f"silver_whole_{len(stop_at)}"
     run_raw_to_silver(spark, first, str(tmp_path / "a"), table, root, NOW)
     full = run_raw_to_silver(spark, both, str(tmp_path / "b"), table, root, NOW).silver
     rows = sorted(job.silver().select(*COLUMNS).collect())

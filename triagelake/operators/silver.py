@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.operators.changes import operation_rank
@@ -37,25 +37,29 @@ PARTITIONS = ["year", "month", "day"]
 LIVE_OPERATIONS = ("INSERT", "MODIFY")
 
 
-def _order_key():
+def order_key(row: str | None = None) -> Column:
+    """What makes one change of a key later than another."""
+    field = (lambda name: F.col(f"{row}.{name}")) if row else F.col
     return F.struct(
-        F.col("event_timestamp"),
-        operation_rank(F.col("event_name")).alias("op"),
-        F.col("payload"),
+        field("event_timestamp").alias("at"), operation_rank(field("event_name")).alias("op"), field("payload").alias("payload")
     )
 
 
 def latest_state(flat: DataFrame) -> DataFrame:
     """Newest change per key, deletes included, and the key's change count.
 
-    An aggregation (``max_by``) instead of a ranking window: partial
-    aggregation reduces each key map-side before the shuffle.
+    An aggregation (``max``) instead of a ranking window: partial aggregation
+    reduces each key map-side before the shuffle.  The fields that decide come
+    first in the compared struct, so that each payload is carried once.
     """
-    cols = ["event_name", "event_timestamp", "client_id", "payload", "event_type"]
+    rest = ["event_name", "client_id", "event_type"]
     agg = flat.groupBy(*KEY).agg(
-        F.max_by(F.struct(*cols), _order_key()).alias("w"), F.count(F.lit(1)).alias("changes")
+        F.max(F.struct(order_key().alias("order"), *rest)).alias("w"), F.count(F.lit(1)).alias("changes")
+    )
+    return agg.select(
+        *KEY, "w.event_name", F.col("w.order.at").alias("event_timestamp"), "w.client_id", F.col("w.order.payload").alias("payload"),
+        "w.event_type", "changes",
     )
-    return agg.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in cols], "changes")
 
 
 def drop_deletes(state: DataFrame) -> DataFrame:

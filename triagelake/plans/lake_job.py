@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from triagelake import schemas
 from triagelake.operators import changes as ch
 from triagelake.operators import silver as sv
-from triagelake.operators.store import ts_literal
 from triagelake.sources import silver_table as st
 from triagelake.sources.tablelog import path_exists
 
@@ -88,106 +88,94 @@ STATE = StructType(
         StructField("event_id", StringType()),
         StructField("event_name", StringType()),
         StructField("event_timestamp", LongType()),
-        StructField("client_id", StringType()),
         StructField("payload", StringType()),
-        StructField("event_type", StringType()),
-        StructField("processed_at", TimestampType()),
+        StructField("bucket", IntegerType()),
         StructField("increment", LongType()),
-        StructField("year", IntegerType()),
-        StructField("month", IntegerType()),
-        StructField("day", IntegerType()),
     ]
 )
-WINNER_COLUMNS = [f.name for f in STATE.fields if f.name not in st.PARTITIONS]
-DAY = ["year", "month", "day"]
+BUCKETS = 64
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    """The day of a change's time; changes without a time go to day 0-0-0."""
-    d = F.timestamp_seconds(F.floor(F.col("event_timestamp") / 1000))
-    return (
-        df.withColumn("year", F.coalesce(F.year(d), F.lit(0)))
-        .withColumn("month", F.coalesce(F.month(d), F.lit(0)))
-        .withColumn("day", F.coalesce(F.dayofmonth(d), F.lit(0)))
-    )
+def _same_key(a: str, b: str) -> Column:
+    """Keys compare with nulls, as grouping does."""
+    return (F.col(f"{a}.id") == F.col(f"{b}.id")) & F.col(f"{a}.event_id").eqNullSafe(F.col(f"{b}.event_id"))
+
+
+def _day(row: str) -> Column:
+    """The day that a row of silver lies in, as one number; zero without a change time."""
+    at = F.timestamp_seconds(F.floor(F.col(f"{row}.event_timestamp") / 1000))
+    return F.coalesce(F.year(at) * 10000 + F.month(at) * 100 + F.dayofmonth(at), F.lit(0))
 
 
 class IncrementalSilver:
     """Merge newly landed raw lines into silver, one increment at a time.
 
-    State is the latest change per key, deletes included, in a table
-    partitioned by the day of that change.  An increment:
+    The state behind silver is each key's latest change so far, deletes included.
+    It only ever gains rows: an increment adds the changes that beat their key's
+    latest one, in a partition for each bucket of keys.  An increment
 
-    1. reduces its own records to one winner per key;
-    2. finds where its keys' current winners live by a semi-join that reads
-       only the state's key and day columns;
-    3. reads the state of those days plus the new winners' days (partition
-       pruning), merges them per key and stages the result;
-    4. rewrites those days of silver, clearing any left empty, and then the
-       same days of the state.
+    1. reduces its own records to one change for each key;
+    2. compares them with the state of those keys' buckets;
+    3. rewrites the days of silver that the winning changes leave or enter;
+    4. adds the winning changes to the state.
 
-    Change time decides, not arrival, so a late old change never wins; a tie
-    keeps the earlier increment, so a replayed increment changes nothing.
+    Change time decides, not arrival, so a late old change never wins, and a tie
+    keeps the earlier one.  The state goes last: until it is written, a replay
+    still finds what has to change in silver, and afterwards nothing does.
     """
 
-    def __init__(self, spark: SparkSession, root: str, silver_table: str):
+    def __init__(self, spark: SparkSession, root: str, silver_table: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.silver_root = f"{self.root}/silver"
         self.state_root = f"{self.root}/state"
         self.silver_table = silver_table
-        self.state_table = f"{silver_table}_state"
+        self.buckets = buckets
 
-    @staticmethod
-    def _reduce(winners: DataFrame) -> DataFrame:
-        order = F.struct(
-            F.col("event_timestamp"), ch.operation_rank(F.col("event_name")).alias("op"), F.col("payload"),
-            (-F.col("increment")).alias("first"),
-        )
-        cols = [c for c in WINNER_COLUMNS if c not in sv.KEY]
-        agg = winners.groupBy(*sv.KEY).agg(F.max_by(F.struct(*cols), order).alias("w"))
-        return agg.select(*sv.KEY, *[F.col(f"w.{c}").alias(c) for c in cols])
-
-    def _state(self) -> DataFrame | None:
+    def _state(self, buckets: list[int]) -> DataFrame:
+        """The latest changes of the keys in some buckets."""
         if not path_exists(self.spark, self.state_root):
-            return None
-        return self.spark.read.schema(STATE).parquet(self.state_root)
+            return self.spark.createDataFrame([], STATE)
+        rows = self.spark.read.schema(STATE).parquet(self.state_root).where(F.col("bucket").isin(buckets))
+        return sv.latest_state(rows.withColumns({c: F.lit(None).cast("string") for c in ("client_id", "event_type")}))
 
     def apply(self, lines: DataFrame, increment: int, processed_at: dt.datetime) -> dict:
-        spark = self.spark
+        """Merge landed lines; returns the days of silver that were rewritten."""
+        staged, _, _ = stage_changes(lines, f"{self.root}/work/increment={increment}/staged")
+        return self.apply_changes(staged, increment, processed_at)
+
+    def apply_changes(self, changes: DataFrame, increment: int, processed_at: dt.datetime) -> dict:
+        """As ``apply``, for records that are parsed already."""
         work = f"{self.root}/work/increment={increment}"
-        staged, _, _ = stage_changes(lines, f"{work}/staged")
-        flat = ch.change_flatten(staged).withColumn("processed_at", ts_literal(processed_at)).withColumn(
-            "increment", F.lit(increment).cast("bigint")
+        new = sv.latest_state(ch.change_flatten(changes)).withColumn(
+            "bucket", F.pmod(F.xxhash64(*sv.KEY), F.lit(self.buckets)).cast("int")
+        )
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        old_day = F.when(F.col("old.event_name").isin(*sv.LIVE_OPERATIONS), _day("old"))
+        new_day = F.when(F.col("new.event_name").isin(*sv.LIVE_OPERATIONS), _day("new"))
+        won = (
+            new.alias("new").join(self._state(buckets).alias("old"), _same_key("new", "old"), "left")
+            .where(F.col("old.id").isNull() | (sv.order_key("new") > sv.order_key("old")))
+            .select("new.*", F.array_compact(F.array(old_day, new_day)).alias("days"))
         )
-        new = _with_day(self._reduce(flat.select(*WINNER_COLUMNS)))
-        new.write.mode("overwrite").parquet(f"{work}/new")
-        new = spark.read.schema(STATE).parquet(f"{work}/new")
-        state = self._state()
-        if state is None:
-            old_days = spark.createDataFrame([], "year int, month int, day int")
-            touched_state = spark.createDataFrame([], STATE)
-        else:
-            old_days = state.select(*sv.KEY, *DAY).join(new.select(*sv.KEY), sv.KEY, "left_semi").select(*DAY)
-            touched_state = None
-        days = {
-            (r["year"], r["month"], r["day"])
-            for r in old_days.unionByName(new.select(*DAY)).distinct().collect()
-        }
-        if touched_state is None:
-            day_rows = spark.createDataFrame(sorted(days), "year int, month int, day int")
-            touched_state = state.join(F.broadcast(day_rows), DAY, "left_semi")
-        merged = _with_day(self._reduce(touched_state.select(*WINNER_COLUMNS).unionByName(new.select(*WINNER_COLUMNS))))
-        merged.write.mode("overwrite").parquet(f"{work}/merged")
-        merged = spark.read.schema(STATE).parquet(f"{work}/merged")
-
-        live = merged.where(F.col("event_name").isin(*sv.LIVE_OPERATIONS))
-        rows = sv.silver_time_columns(live.drop("processed_at", "increment", *DAY), processed_at).drop("processed_at")
-        rows = rows.join(live.select(*sv.KEY, "processed_at"), sv.KEY)
-        st.write_silver(rows.select(*sv.SILVER_COLUMNS), self.silver_table, self.silver_root, days_touched=days)
-        # State goes last: until it is written, a replay still finds the days that its keys leave.
-        st.write_days(merged, self.state_table, self.state_root, STATE, days_touched=days)
-        return {"days": sorted(days)}
+        won.write.mode("overwrite").parquet(f"{work}/won")
+        won = self.spark.read.schema(won.schema).parquet(f"{work}/won")
+        days = won.select(F.explode("days")).distinct()
+        touched = sorted(r[0] for r in days.collect())
+
+        rows = sv.silver_time_columns(sv.drop_deletes(won), processed_at).select(*sv.SILVER_COLUMNS)
+        if touched:
+            if path_exists(self.spark, self.silver_root):
+                before = self.spark.read.schema(schemas.SILVER).parquet(self.silver_root)
+                before = before.where((F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).isin(touched))
+                rows = rows.unionByName(before.alias("old").join(won.alias("new"), _same_key("old", "new"), "left_anti"))
+            touched = {(day // 10000, day // 100 % 100, day % 100) for day in touched}
+            st.write_silver(rows, self.silver_table, self.silver_root, days_touched=touched)
+        latest = won.withColumn("increment", F.lit(increment).cast("long")).select(*STATE.fieldNames())
+        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "increment").parquet(self.state_root)
+        return {"days": sorted(touched)}
 
     def silver(self) -> DataFrame:
+        if not path_exists(self.spark, self.silver_root):
+            return self.spark.createDataFrame([], schemas.SILVER)
         return st.read_silver(self.spark, self.silver_root)

@@ -20,6 +20,7 @@ from triagelake.operators import triage as tr
 from triagelake.operators import changes as ch
 from triagelake.operators.contracts import ContractSet, registry_check, seed_registry
 from triagelake.plans import lake_job, redelivery_job, triage_job
+from triagelake.plans.lake_cycle import LakeCycle
 from triagelake.session import configure, staged, work_root
 from triagelake.sources import messages as msg
 from triagelake.sources import raw_zone as rz
@@ -433,6 +434,16 @@ def raw_to_silver(spark, tables_dir):
     return run.silver
 
 
+def lake_cycle(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Silver after the lake has run day by day, with raw folders kept for ``days`` days only."""
+    configure(spark)
+    lake = LakeCycle(spark, work_root(spark, "lake_cycle"), _table_name("lake"), days)
+    lake.run(_t(spark, tables_dir, "raw_changes"))
+    return lake.silver_with_origin().select(
+        "id", "event_id", "client_id", "event_type", "payload", "event_name", "event_timestamp", "in_raw"
+    )
+
+
 def layer_counts(spark, tables_dir):
     run, _ = _lake_run(spark, tables_dir, "layer_counts")
     return lake_job.layer_counts_frame(spark, run.counts)

@@ -61,11 +61,12 @@ def raw_zone_scan(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", "value", day_from_path(F.col("path")).alias("landing_day"))
 
 
-def land_records(records: DataFrame, root: str, file_prefix: str = "changes") -> None:
+def land_records(records: DataFrame, root: str, mode: str = "append") -> None:
     """Write ``record`` text lines into ``<root>/raw/year=YYYY/month=MM/day=DD`` by ``arrival``.
 
     ``records`` has ``record`` (one JSON text) and ``arrival`` (timestamp).
-    Each record becomes exactly one line.
+    Each record becomes exactly one line.  ``mode`` append adds files to the
+    days; overwrite replaces the days that ``records`` has, and only those.
     """
     staged = records.select(
         F.date_format("arrival", "yyyy").alias("year"),
@@ -73,7 +74,9 @@ def land_records(records: DataFrame, root: str, file_prefix: str = "changes") ->
         F.date_format("arrival", "dd").alias("day"),
         F.regexp_replace(F.col("record"), r"[\r\n]", " ").alias("value"),
     )
-    staged.write.mode("append").partitionBy("year", "month", "day").text(f"{root.rstrip('/')}/{RAW_FOLDER}")
+    staged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day").text(
+        f"{root.rstrip('/')}/{RAW_FOLDER}"
+    )
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -93,10 +96,10 @@ def raw_retention(lines: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame
     )
 
 
-def copy_lines(lines: DataFrame, root: str) -> None:
+def copy_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Write landed lines into the day folders of another raw zone."""
     day = day_from_path(F.col("path"))
-    land_records(lines.select(F.col("value").alias("record"), day.cast("timestamp").alias("arrival")), root)
+    land_records(lines.select(F.col("value").alias("record"), day.cast("timestamp").alias("arrival")), root, mode)
 
 
 def register_raw_zone(spark: SparkSession, table: str, raw_root: str) -> None:
@@ -118,10 +121,18 @@ def expire_raw_days(spark: SparkSession, table: str, lines: DataFrame, as_of: dt
         r["landing_day"]
         for r in raw_retention(lines, as_of, days).where("expired").select("landing_day").collect()
     ]
+    clear_raw_days(spark, table, expired)
+    return expired
+
+
+def clear_raw_days(spark: SparkSession, table: str, days: list[dt.date]) -> None:
+    """Overwrite the folders of some landing days with no rows, and forget them in the catalog."""
+    if not days:
+        return
     view = f"no_lines_{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([], "value string").createOrReplaceTempView(view)
     try:
-        for day in expired:
+        for day in days:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (year='{day:%Y}', month='{day:%m}', day='{day:%d}') "
                 f"SELECT value FROM {view}"
@@ -130,4 +141,3 @@ def expire_raw_days(spark: SparkSession, table: str, lines: DataFrame, as_of: dt
         spark.catalog.dropTempView(view)
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
-    return expired

@@ -32,11 +32,9 @@ def write_days(
     """
     spark = rows.sparkSession
     whole = rows.withColumns({c: F.coalesce(c, F.lit(NO_DAY[0])) for c in PARTITIONS})
-    register_day_table(spark, table, root, schema)
-    before = {
-        (r["year"], r["month"], r["day"])
-        for r in spark.sql(f"SELECT DISTINCT year, month, day FROM {table}").collect()
-    } if days_touched is None else set(days_touched)
+    if days_touched is None:
+        register_day_table(spark, table, root, schema)
+        days_touched = {tuple(r) for r in spark.sql(f"SELECT DISTINCT year, month, day FROM {table}").collect()}
     seen = Observation()
     (
         whole.select(*[f.name for f in schema.fields])
@@ -49,8 +47,8 @@ def write_days(
         .parquet(root)
     )
     written = {tuple(day) for day in seen.get["days"]}
-    emptied = sorted(before - written)
-    refresh_days(spark, table, root)
+    emptied = sorted(set(days_touched) - written)
+    register_day_table(spark, table, root, schema)
     if emptied:
         data_cols = [f for f in schema.fields if f.name not in PARTITIONS]
         view = f"no_rows_{uuid.uuid4().hex[:12]}"
