@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake import schemas
-from triagelake.operators import accounts, audit, checks, deadletter, domain, graph, profiling, silver as sv, store, trace
+from triagelake.operators import accounts, audit, checks, deadletter, domain, graph, profiling, refreshes, silver as sv, store, trace
 from triagelake.operators import triage as tr
 from triagelake.operators import changes as ch
 from triagelake.operators.contracts import ContractSet, registry_check, seed_registry
@@ -434,6 +434,15 @@ def raw_to_silver(spark, tables_dir):
     return run.silver
 
 
+def silver_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of silver that each refresh rewrote or cleared, over the raw zone and what was filled in later."""
+    lines = _t(spark, tables_dir, "raw_changes").unionByName(_t(spark, tables_dir, "backfill_changes"))
+    flat = staged(ch.change_flatten(ch.parsed_changes(lines)).drop("record"), "changes")
+    return refreshes.write_refresh_history(
+        refreshes.silver_refresh_history(lines, flat), f"{work_root(spark, 'silver_refresh_history')}/history"
+    )
+
+
 def lake_cycle(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Silver after the lake has run day by day, with raw folders kept for ``days`` days only."""
     configure(spark)

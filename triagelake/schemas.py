@@ -119,4 +119,5 @@ TABLES = {
     "delivery_spans": DELIVERY_SPANS,
     "dead_letters": DEAD_LETTERS,
     "raw_changes": RAW_LINES,
+    "backfill_changes": RAW_LINES,
 }
