@@ -138,3 +138,12 @@ def test_raw_retention_expires_only_old_days(spark, tmp_path):
     assert expired == [dt.date(2026, 1, 1)]
     left = rz.read_raw_zone(spark, raw_root).where("value != ''")
     assert [r["path"].split("/")[1:4] for r in left.collect()] == [["year=2026", "month=03", "day=20"]]
+
+
+def test_silver_without_a_live_row(spark, tmp_path):
+    root, table = str(tmp_path / "silver"), "silver_all_removed"
+    live = lines_df(spark, [record("INSERT", "t#1", DAY1)])
+    removed = live.unionByName(lines_df(spark, [record("REMOVE", "t#1", DAY2)]))
+    for lines, rows in ((live, 1), (removed, 0), (live.limit(0), 0)):
+        run = run_raw_to_silver(spark, lines, str(tmp_path / f"work-{rows}"), table, root, NOW)
+        assert run.silver.count() == run.counts["silver_rows"] == spark.table(table).count() == rows

@@ -107,9 +107,15 @@ def change_json_parse(records: DataFrame) -> DataFrame:
         F.coalesce(*[_image_text(d, img, "id") for img in ("Keys", "NewImage", "OldImage")]).alias("id"),
         F.coalesce(*[_image_text(d, img, "event_id") for img in ("Keys", "NewImage", "OldImage")]).alias("event_id"),
         *[_image_text(d, "NewImage", f).alias(f"new_{f}") for f in ("client_id", "payload", "event_type")],
+        _image_text(d, "OldImage", "client_id").alias("old_client_id"),
     )
 
 
+def record_tenant() -> Column:
+    """Whose record it is: the tenant of the new image, else of the old one."""
+    return F.coalesce("new_client_id", "old_client_id")
+
+
 def quarantine_reason() -> Column:
     return F.when(~F.col("parsed"), F.lit("unparsable")).when(F.col("id").isNull(), F.lit("no_key"))
 

@@ -45,20 +45,20 @@ def order_key(row: str | None = None) -> Column:
     )
 
 
-def latest_state(flat: DataFrame) -> DataFrame:
-    """Newest change per key, deletes included, and the key's change count.
+def latest_state(flat: DataFrame, *more: str) -> DataFrame:
+    """Newest change per key, deletes included, with the columns ``more`` and the key's change count.
 
     An aggregation (``max``) instead of a ranking window: partial aggregation
     reduces each key map-side before the shuffle.  The fields that decide come
     first in the compared struct, so that each payload is carried once.
     """
-    rest = ["event_name", "client_id", "event_type"]
+    rest = ["event_name", "client_id", "event_type", *more]
     agg = flat.groupBy(*KEY).agg(
         F.max(F.struct(order_key().alias("order"), *rest)).alias("w"), F.count(F.lit(1)).alias("changes")
     )
     return agg.select(
         *KEY, "w.event_name", F.col("w.order.at").alias("event_timestamp"), "w.client_id", F.col("w.order.payload").alias("payload"),
-        "w.event_type", "changes",
+        "w.event_type", *(f"w.{c}" for c in more), "changes",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from triagelake import schemas
 from triagelake.operators import changes as ch
 from triagelake.operators import silver as sv
+from triagelake.session import observed
 from triagelake.sources import silver_table as st
 from triagelake.sources.tablelog import path_exists
 
@@ -68,7 +69,9 @@ def run_raw_to_silver(
     out_obs = Observation("silver_rows")
     rows = rows.observe(out_obs, F.count(F.lit(1)).alias("silver_rows"))
     st.write_silver(rows, silver_table, silver_root)
-    counts = {**read_obs.get, **rec_obs.get, **out_obs.get}
+    counts = {
+        **observed(read_obs, raw_lines=0), **observed(rec_obs, raw_records=0, quarantined=0), **observed(out_obs, silver_rows=0)
+    }
     counts["parsed"] = counts["raw_records"] - counts["quarantined"]
     return LakeRun(st.read_silver(spark, silver_root), quarantine, counts)
 

@@ -21,6 +21,7 @@ from triagelake.operators import changes as ch
 from triagelake.operators.contracts import ContractSet, registry_check, seed_registry
 from triagelake.plans import lake_job, redelivery_job, triage_job
 from triagelake.plans.lake_cycle import LakeCycle
+from triagelake.plans.offboarding import offboard
 from triagelake.session import configure, staged, work_root
 from triagelake.sources import messages as msg
 from triagelake.sources import raw_zone as rz
@@ -434,6 +435,18 @@ def raw_to_silver(spark, tables_dir):
     return run.silver
 
 
+def tenant_offboarding(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
+    """Rows removed and kept in each layer when a tenant leaves, by default the one with the most stored events."""
+    configure(spark)
+    root, table = work_root(spark, "tenant_offboarding"), _table_name("silver")
+    events, lines = _t(spark, tables_dir, "stored_events"), _t(spark, tables_dir, "raw_changes")
+    if client_id is None:
+        largest = events.where("client_id != ''").groupBy("client_id").count().orderBy(F.desc("count"), "client_id").first()
+        client_id = largest.client_id if largest else "nobody"
+    lake_job.run_raw_to_silver(spark, lines, f"{root}/lake", table, f"{root}/silver", DEFAULT_NOW)
+    return offboard(spark, client_id, events, _t(spark, tables_dir, "dead_letters"), lines, f"{root}/silver", table, f"{root}/left")
+
+
 def silver_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days of silver that each refresh rewrote or cleared, over the raw zone and what was filled in later."""
     lines = _t(spark, tables_dir, "raw_changes").unionByName(_t(spark, tables_dir, "backfill_changes"))

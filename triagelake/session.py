@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 # Settings every job needs: UTC clocks for day partitions and RFC 3339 text,
 # JSON objects whose repeated keys resolve to the last value, and whole-stage
@@ -69,3 +70,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     partitions = df.sparkSession.conf.get("triagelake.inputPartitions", None)
     return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
+
+
+def observed(metrics: Observation, **without_rows: object) -> dict:
+    """The metrics of a written DataFrame, or ``without_rows``.
+
+    Spark drops the metrics of a plan that turns out to have no rows while it runs.
+    """
+    try:
+        return metrics.get
+    except Py4JJavaError:
+        return without_rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagelake import schemas
+from triagelake.session import observed
 from triagelake.sources.tablelog import path_exists
 
 PARTITIONS = ["year", "month", "day"]
@@ -46,7 +47,7 @@ def write_days(
         .partitionBy(*PARTITIONS)
         .parquet(root)
     )
-    written = {tuple(day) for day in seen.get["days"]}
+    written = {tuple(day) for day in observed(seen, days=[])["days"]}
     emptied = sorted(set(days_touched) - written)
     register_day_table(spark, table, root, schema)
     if emptied:
