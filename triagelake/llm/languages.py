@@ -13,6 +13,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triagelake.llm.picks import low_hash
 from triagelake.llm.vocabulary import loaded
 
 ORDER = 4
@@ -35,7 +37,11 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 def words_of(text: str | None) -> list[str]:
     """The words of a text in lower case: its runs of letters."""
-    return _WORDS.findall(text.lower()) if text else []
+    words = _WORDS.findall(text.lower()) if text else []
+    if "".join(words).isalpha():
+        return words
+    # The pattern also takes numbers such as fractions and small digits for letters.
+    return ["".join(run) for word in words for letters, run in groupby(word, str.isalpha) if letters]
 
 
 
@@ -198,17 +204,22 @@ def _shares(bits: np.ndarray, sharpness: float) -> np.ndarray:
     return shares / shares.sum(1, keepdims=True)
 
 
-def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tuple[Model, Limits]:
+def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tuple[Model, Limits] | tuple[None, None]:
     """Fit models to ``labelled`` (``doc_id, text, lang``), from whole texts.
 
     Up to ``texts_each`` texts of each language are counted, and as many others
     calibrate the limits; they are picked by a hash of ``doc_id``.  That bounds
-    what one task and the driver hold.  Rows with a null are passed over.
+    what one task and the driver hold.  Rows with a null are passed over.  Without
+    a text of a named language there is no model, and ``recogniser`` then knows none.
     """
     spark = labelled.sparkSession
-    named = labelled.where("lang is not null and doc_id is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id")
-    picked = named.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * texts_each)
+    named = labelled.select("doc_id", "text", "lang").where("lang is not null and doc_id is not null and text is not null")
+    rank = F.xxhash64("doc_id", F.lit(3))
+    order = Window.partitionBy("lang").orderBy(rank, "doc_id")
+    # Only ids with a low enough hash are ranked, so that no task gets a whole language.
+    sizes = named.groupBy("lang").agg(F.count("*").alias("n"))
+    near = named.select("doc_id", "lang").join(sizes, "lang").where(low_hash(rank, 2 * texts_each, F.col("n"))).drop("n")
+    picked = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * texts_each)
     picked = picked.select(F.col("doc_id").alias("picked_id"), (F.col("place") % 2 == 1).alias("counts"))
     sample = named.join(F.broadcast(picked), named["doc_id"] == picked["picked_id"]).select("text", "lang", "counts").checkpoint()
 
@@ -226,7 +237,7 @@ def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tu
     for row in parts:
         counts.setdefault(row.lang, []).append(np.frombuffer(row.data, np.float64 if row.part % 4 == 3 else np.uint64))
     if not counts:
-        raise ValueError("there is no text of a known language to learn from")
+        return None, None
     model = merged({language: [tuple(x[i : i + 4]) for i in range(0, 4 * ORDER, 4)] for language, x in counts.items()})
     shared = spark.sparkContext.broadcast(model)
 
@@ -247,12 +258,16 @@ def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tu
     return model, calibrated(np.array([row.bits for row in rows]), np.array([row.size for row in rows]), truth, margin)
 
 
-def recogniser(spark: SparkSession, model: Model, limits: Limits) -> Callable[[str | Column], Column]:
+def recogniser(spark: SparkSession, model: Model | None, limits: Limits | None) -> Callable[[str | Column], Column]:
     """A function of a text column that gives ``lang_pred, score, accepted`` as a struct.
 
     The score, from 0 to 1, is the language's share among those known.  Null
-    texts and texts without a letter are ``und`` with score 0 and not accepted.
+    texts and texts without a letter are ``und`` with score 0 and not accepted, as
+    are all texts if there is no model.
     """
+    if model is None:
+        unknown = F.struct(F.lit(NO_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+        return lambda text: unknown
     shared, name = spark.sparkContext.broadcast((model, limits)), ("languages", uuid.uuid4().hex)
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")

@@ -10,7 +10,7 @@ over the counts of documents by source and size, not over the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.session import staged
@@ -125,9 +125,16 @@ def mix(documents: DataFrame, cap: int = 3) -> DataFrame:
     lots and order depend on ``doc_id`` alone.  Texts without words take no
     part in the sums and are taken once.
     """
-    # Null and any text get keys that differ.
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    rows = staged(sized(documents).withColumn("source_key", key), "sizes")
+    return _copies(documents, cap).drop("source_key")
+
+
+def _source_key() -> Column:
+    """Null and any text get keys that differ."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _copies(documents: DataFrame, cap: int) -> DataFrame:
+    rows = staged(sized(documents).withColumn("source_key", _source_key()), "sizes")
     counts = staged(rows.groupBy("source_key", "source", "size").agg(F.count(F.lit(1)).alias("n")), "size-counts")
     sums = counts.groupBy("source_key", "source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("n").alias("n"))
     targets = staged(capped_targets(staged(cyclic_weights(sums), "weights"), cap), "targets").withColumn("unit", F.col("source_size") / F.col("n"))
@@ -155,7 +162,7 @@ def mix(documents: DataFrame, cap: int = 3) -> DataFrame:
     )
     for _ in range(CORRECTIONS):
         rounded = _corrected(staged(rounded, "copies"), cap)
-    return rounded.drop("source_key")
+    return rounded
 
 
 def _corrected(rounded: DataFrame, cap: int) -> DataFrame:
@@ -180,7 +187,12 @@ def mixed_documents(documents: DataFrame, cap: int = 3) -> DataFrame:
     """The documents as the mix takes them, each as often as its copies say.
 
     Columns stay as they are.  Rows without a ``doc_id`` are left out of the mix.
+    Rows that share an id are mixed one by one; which of them has which copies is left open
+    within a source.
     """
-    found = mix(documents.where("doc_id is not null"), cap).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
-    copies = found.select("mixed_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
-    return documents.join(copies, documents["doc_id"] == copies["mixed_id"]).select(*[documents[c] for c in documents.columns])
+    documents = documents.where("doc_id is not null")
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("source_key")).alias("nth")
+    copies = staged(_copies(documents, cap).select("doc_id", nth, "copies"), "copies")
+    taken = copies.where("copies > 0").select("doc_id", "nth", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", _source_key().alias("source_key")).select("row", "doc_id", nth)
+    return rows.join(taken, ["doc_id", "nth"]).select("row.*")

@@ -14,6 +14,9 @@ from triagelake.session import configure, work_root
 #: Rows and bytes of text that Spark hands to a Python task at once.
 BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "250", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
+#: The largest component of a vector, in 256ths.
+LARGEST = (1 << 24) - 1
+
 
 def prepared(frame: DataFrame) -> DataFrame:
     """The same rows, in a session set up for these jobs."""
@@ -68,13 +71,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector.
 
-    Components count in 256ths, rounded down.  Vectors that are null or hold
-    null, infinite or undefined components take no part.
+    Components count in 256ths, rounded down; those of 2**16 and more in size count
+    as that, so that sums stay exact.  Vectors that are null or hold null, infinite or
+    undefined components take no part.
     """
+
+    def in_256ths(x: Column) -> Column:
+        return F.greatest(F.least(F.floor(x.cast("double") * 256), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int")
+
     whole = table(spark, tables_dir, "embeddings").where(
         F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     )
-    whole = whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("vector"))
+    whole = whole.select("vec_id", F.transform("embedding", in_256ths).alias("vector"))
     return top_k.top_inner_products(whole, whole.where("vec_id % 50 = 0"), k=5)
 
 

@@ -9,12 +9,12 @@ key's group to 65,536 fingerprints whatever the corpus holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -114,7 +114,25 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep one document, that with the smallest ``doc_id``, of each group of near copies.
 
-    Columns stay as they are, and so do rows without a ``doc_id``.
+    Columns stay as they are, and so do rows without a ``doc_id``.  Of rows that share
+    an id, one stays for each fingerprint.
     """
-    gone = near_duplicates(documents, **options).where("doc_id != component_id").select(F.col("doc_id").alias("gone_id"))
-    return documents.join(gone, documents["doc_id"] == gone["gone_id"], "left_anti")
+    found = near_duplicates(documents, **options).where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
+    ids = staged(found.agg(F.min("component_id").alias("component_id"), (F.count("*") > 1).alias("shared")), "near-duplicates")
+    gone, shared = ids.where("id != component_id"), ids.where("id = component_id and shared")
+    whole = F.struct(*[documents[c] for c in documents.columns]).alias("row")
+    rows = documents.select(whole)
+    single = rows.join(gone.unionByName(shared).select("id"), F.col("row.doc_id") == F.col("id"), "left_anti")
+    several = rows.join(shared.select("id"), F.col("row.doc_id") == F.col("id"), "left_semi")
+    several = several.select("row", "row.doc_id", fingerprint_of(options.get("shingle_words", 3))("row.text").alias("fingerprint"))
+    return single.unionByName(several.dropDuplicates(["doc_id", "fingerprint"]).select("row")).select("row.*")
+
+
+def fingerprint_of(shingle_words: int = 3) -> Callable[[str], Column]:
+    """A function of a text column that gives each text's fingerprint."""
+
+    @F.arrow_udf("long")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    return run

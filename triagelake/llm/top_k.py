@@ -3,14 +3,15 @@
 Vectors lie in bounded shards, each with one list per dimension, sorted by
 component.  For a query the lists are read from the end that adds most.  What
 has been read of a vector, with the least and the most that the unread lists
-can add, bounds its score from below and above.  Reading stops when hardly any
-vector outside the best k can still qualify; the scores of those that can are
-then completed.
+can add, bounds its score from below and above.  Bounds end the reading when hardly
+any vector outside the best k can still qualify; the scores of those that can are
+then completed from the rest of the lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,48 +28,54 @@ class SortedLists:
     """The components of a shard's vectors by dimension, each with its vectors' places."""
 
     #: Parts of the lists that are read before the bounds are looked at again.
-    DEPTHS = (0.5, 0.75, 1.0)
+    DEPTHS = (0.25, 0.5, 0.75, 1.0)
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids = ids
         order = np.argsort(vectors.T, axis=1, kind="stable")
         values = np.take_along_axis(vectors.T, order, axis=1).astype(np.float64)
         #: Each list from its largest and from its smallest entry on.
-        lists = np.stack([order[:, ::-1], order]), np.stack([values[:, ::-1], values])
-        self._least = lists[1][:, :, -1]
-        self._read = []
-        for depth in dict.fromkeys(max(1, round(len(ids) * part)) for part in self.DEPTHS):
-            last = lists[1][:, :, depth - 1]
-            self._read.append((np.ascontiguousarray(lists[0][:, :, :depth]), lists[1][:, :, :depth] - last[:, :, None], last))
+        self._places, self._values = np.stack([order[:, ::-1], order]), np.stack([values[:, ::-1], values])
+        self._depths = [0, *dict.fromkeys(max(1, round(len(ids) * part)) for part in self.DEPTHS)]
+        #: Share of the lists' entries that were read to bound scores, over all queries.
+        self.read, self.asked = 0.0, 0
 
     def best(self, query_id: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
         """The ``k`` highest (id, score) other than ``query_id``, of those that reach ``floor``; ties go to smaller ids.
 
         Unread entries add at most what was read last in their lists, and at
-        least what stands at their ends.
+        least what stands at their ends.  Once few vectors can still qualify, the
+        rest of the lists is read for those alone.
         """
         n, own = len(self.ids), self.ids == query_id
         k = min(k, n - int(own.sum()))
-        if not k:
-            return []
-        weights = query.astype(np.float64)
+        self.asked += 1
         side = (query < 0).astype(np.intp), np.arange(len(query))
-        for all_places, above_last, last in self._read:
-            places = all_places[side].ravel()
-            above = above_last[side] * weights[:, None]
-            upper = last[side] @ weights + np.bincount(places, above.ravel(), n)
-            if floor == -np.inf:
-                above += ((last[side] - self._least[side]) * weights)[:, None]
-                lower = self._least[side] @ weights + np.bincount(places, above.ravel(), n)
-                lower[own] = -np.inf
-                qualified = upper >= np.partition(lower, n - k)[n - k]
-            else:
-                qualified = upper >= floor
-            open_ = np.flatnonzero(qualified & ~own)
-            if len(open_) <= n // 8:
+        weights = query.astype(np.float64)[:, None]
+        added = self._values[side] * weights
+        if not k or added[:, 0].sum() < floor:
+            return []
+        places, ends = self._places[side], added[:, -1]
+        known, unread_most, unread_least = np.zeros(n), np.zeros(n), np.zeros(n)
+        for start, depth in pairwise(self._depths):
+            read = places[:, start:depth].ravel()
+            known += np.bincount(read, added[:, start:depth].ravel(), n)
+            last = np.repeat(added[:, depth - 1], depth)
+            seen = places[:, :depth].ravel()
+            unread_most = added[:, depth - 1].sum() - np.bincount(seen, last, n)
+            unread_least = ends.sum() - np.bincount(seen, np.repeat(ends, depth), n)
+            upper, lower = known + unread_most, known + unread_least
+            lower[own] = -np.inf
+            reached = max(floor, np.partition(lower, n - k)[n - k])
+            open_ = (upper >= reached) & ~own
+            if open_.sum() <= n // 8:
                 break
-        scores, ids = self.vectors[open_] @ query, self.ids[open_]
-        return [(int(ids[i]), int(scores[i])) for i in np.lexsort((ids, -scores))[:k] if scores[i] >= floor]
+        self.read += depth / n
+        rest = places[:, depth:]
+        due = open_[rest]
+        scores = known + np.bincount(rest[due], added[:, depth:][due], n)
+        found = np.flatnonzero(open_ & (scores >= floor))
+        return [(int(self.ids[i]), int(scores[i])) for i in found[np.lexsort((self.ids[found], -scores[found]))[:k]]]
 
 
 def _packed(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:

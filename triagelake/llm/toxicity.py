@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.llm.languages import words_of
+from triagelake.llm.picks import low_hash
 from triagelake.llm.vocabulary import loaded
 
 #: Beside whole words, their beginnings of these lengths are features, for words with many endings.
@@ -99,6 +100,10 @@ def fit(texts: list[str], positive: np.ndarray, prior: float) -> tuple[dict[str,
     return dict(zip(names, weights.tolist(), strict=False)), bias
 
 
+#: A model without features whose score is next to nothing.
+NOTHING_TOXIC = {"": -50.0}
+
+
 def train(documents: DataFrame, labels: DataFrame, bags: int = 4, positives: int = 4000, unlabelled: int = 4000) -> dict[str, float]:
     """Fit one classifier for each of ``bags`` and return their mean weights; the bias is under ``""``.
 
@@ -106,15 +111,20 @@ def train(documents: DataFrame, labels: DataFrame, bags: int = 4, positives: int
     unlabelled texts are drawn from all documents, whatever their label.  The
     prior is the toxic share among the labels.  A bag has up to ``positives``
     toxic texts, the same in each, and about ``unlabelled`` of its own, picked by
-    a hash of ``doc_id``: bounds for what a task holds.
+    a hash of ``doc_id``: bounds for what a task holds.  Where nothing can be learnt,
+    for want of toxic or of other texts, the model finds no text toxic.
     """
+    documents = documents.select("doc_id", "text")
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     if not prior or prior == 1:
-        raise ValueError("the labels must have toxic and other texts to learn from")
+        return NOTHING_TOXIC
     ids = documents.where("doc_id is not null").select("doc_id").distinct()
     toxic = ids.join(marks.where("toxic = 1"), "doc_id", "left_semi")
     by_hash = [F.xxhash64("doc_id", F.lit(5)), "doc_id"]
+    # Each task passes on little more than its part of a pick.
+    toxic = toxic.where(low_hash(by_hash[0], positives, F.lit(toxic.count())))
+    ids = ids.where(low_hash(by_hash[0], unlabelled * bags, F.lit(ids.count())))
     known = toxic.orderBy(*by_hash).limit(positives).select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("bag"))
     drawn = ids.orderBy(*by_hash).limit(unlabelled * bags).select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(bags)).cast("int").alias("bag"))
     picked = known.withColumn("positive", F.lit(True)).unionByName(drawn.withColumn("positive", F.lit(False)))
@@ -131,7 +141,7 @@ def train(documents: DataFrame, labels: DataFrame, bags: int = 4, positives: int
     rows = sample.groupBy("bag").applyInArrow(run, "name string, weight double").collect()
     models = sum(row.name == "" for row in rows)
     if not models:
-        raise ValueError("no toxic text is left to learn from")
+        return NOTHING_TOXIC
     weights: dict[str, float] = {}
     for row in rows:
         weights[row.name] = weights.get(row.name, 0.0) + row.weight / models
