@@ -123,7 +123,6 @@ def write_token_records(
             file = file or NewFile(f"{folder}/records", ".rec")
             texts = [text.as_py() or "" for text in batch["text"]]
             ids = batch["doc_id"].to_pylist()
-            words.learn(texts)
             items = [struct.pack("<q", i) + words.ids_of(text) + end for i, text in zip(ids, texts, strict=True)]
             records = framed(items)
             counts = np.asarray([(len(item) - 8) // bytes_each for item in items])

@@ -47,6 +47,9 @@ class WordIds(dict):
     #: Letters whose lower case depends on what is around them, or is longer.
     _ODD_LETTERS = re.compile("[\u03a3\u0130]")
 
+    #: Marks that such tokenizers part from the letters before them, and keep together.
+    _MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+
     def __init__(self, content: bytes, width: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
@@ -60,42 +63,37 @@ class WordIds(dict):
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self._spelling = dict(zip((b for b in range(256) if b not in shown), range(256, 512), strict=False))
         # The way by the model alone is open if it gives what the library gives.
-        tried = ["Word", "naïveté,", "straße.", "слово", "字"]
+        tried = ["Word", "naïveté,", "straße.)", "слово", "字", "it'%%"]
+        self._direct = True
         self._direct = all(self._by_model(word) == self._encode([word])[0] for word in tried)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [self._pack(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _by_model(self, word: str) -> bytes | None:
-        """Ids of a word of letters, with a full stop or comma or without, sparing the library's other steps."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+        """Ids of a word of letters and the marks behind it, sparing the library's other steps."""
+        stem = word.rstrip(self._MARKS)
         if not stem.isalpha():
             return None
+        marks = word[len(stem) :]
         plain = stem.isascii()
         if not plain and (not unicodedata.is_normalized("NFC", stem) or self._ODD_LETTERS.search(stem)):
             return None
         stem = stem.lower()
-        if stem not in self:
-            spelled = stem if plain else stem.encode().decode("latin-1").translate(self._spelling)
-            self[stem] = self._pack([token.id for token in self._tokenizer.model.tokenize(spelled)])
-        return self[stem] + self[mark] if mark else self[stem]
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the unseen words of ``texts``; the words met first stay when there are too many."""
-        if len(self) > self._most:
-            for word in [*self][self._most // 2 :]:
-                del self[word]
-        rest = []
-        for word in set().union(*map(str.split, texts)).difference(self):
-            found = self._by_model(word) if self._direct else None
-            if found is None:
-                rest.append(word)
-            else:
-                self[word] = found
-        self.update(zip(rest, self._encode(rest), strict=True))
+        if marks or stem != word:
+            return self[stem] + self[marks] if marks else self[stem]
+        spelled = stem if plain else stem.encode().decode("latin-1").translate(self._spelling)
+        return self._pack([token.id for token in self._tokenizer.model.tokenize(spelled)])
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = self._encode([word])[0]
+        found = self._by_model(word) if self._direct else None
+        if found is None:
+            found = self._encode([word])[0]
+        if len(self) >= self._most:
+            # The words met first are the frequent ones.
+            for late in [*self][self._most // 2 :]:
+                del self[late]
+        self[word] = found
         return found
 
     def ids_of(self, text: str) -> bytes:
