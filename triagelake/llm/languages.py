@@ -217,8 +217,9 @@ def train(labelled: DataFrame, texts_each: int = 500, margin: float = 2.0) -> tu
     rank = F.xxhash64("doc_id", F.lit(3))
     order = Window.partitionBy("lang").orderBy(rank, "doc_id")
     # Only ids with a low enough hash are ranked, so that no task gets a whole language.
+    # The sizes are one number a language, far less than the model, which is broadcast too.
     sizes = named.groupBy("lang").agg(F.count("*").alias("n"))
-    near = named.select("doc_id", "lang").join(sizes, "lang").where(low_hash(rank, 2 * texts_each, F.col("n"))).drop("n")
+    near = named.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(low_hash(rank, 2 * texts_each, F.col("n"))).drop("n")
     picked = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * texts_each)
     picked = picked.select(F.col("doc_id").alias("picked_id"), (F.col("place") % 2 == 1).alias("counts"))
     sample = named.join(F.broadcast(picked), named["doc_id"] == picked["picked_id"]).select("text", "lang", "counts").checkpoint()
