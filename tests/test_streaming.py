@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from triagelake import schemas
@@ -59,3 +60,38 @@ def test_stream_monitors_equal_batch(spark, tmp_path):
     windows = monitors.run_rejection_windows(read_message_stream(spark, source, 1), cs, None, str(tmp_path / "w"))
     total = windows.agg(F.sum("deliveries"), F.sum("rejected"), F.sum("malformed")).first()
     assert tuple(total) == (5, 1, 1)
+
+
+# Two rows of one delivery that differ; which of them counts must not depend on which comes first.
+CONFLICTING = [
+    ("c1", '{"account":"1"}', attrs(event_id="k1"), 20, 1),
+    ("c1", "{", attrs(event_id="k1"), 10, 1),
+    ("c2", '{"account":"2"}', attrs(event_id="k2"), 400, 1),
+    ("c2", '{"account":2}', attrs(client_id="tn-b", event_id="k2"), 400, 1),
+    ("c3", '{"account":"3"}', attrs(event_id="k2"), 30, 1),
+    ("c4", '{"account":"4"}', attrs(event_id="old"), 40, 1),
+    ("c5", '{"account":"5"}', attrs(event_id="k5"), 900, 2),
+    ("c5", '{"account":"5"}', attrs(event_id="k6"), 50, 2),
+    ("c6", '{"account":"6"}', attrs(event_id="k6"), 60, 1),
+]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_stream_monitors_take_back_earlier_counts(spark, tmp_path, order):
+    cs = ContractSet([("limit.changed", LIMIT)])
+    old = ("tn-a#old", "tn-a", "old", "limit.changed", "as it was", "2026-01-01T00:00:00Z")
+    stored = spark.createDataFrame([old], schemas.STORED_EVENTS)
+    batch = triage(messages_df(spark, CONFLICTING), cs, stored, None)
+    rows = CONFLICTING[::order]
+    # The queries stop after the first rows, then resume where they were.
+    for part in (rows[::2], rows[1::2]):
+        messages_df(spark, part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = read_message_stream(spark, str(tmp_path / "in"), 1)
+        counts = monitors.run_outcome_counts(stream, cs, None, stored, str(tmp_path / "c"))
+        windows = monitors.run_rejection_windows(stream, cs, None, str(tmp_path / "w"))
+    want = batch.groupBy("client_id", "outcome").count()
+    assert sorted(counts.collect()) == sorted(want.collect())
+    want = batch.groupBy("client_id", F.window("received_at", "5 minutes").start.alias("start")).agg(
+        F.count("*"), F.count_if(F.col("decision") == "TO_DLQ"), F.count_if(F.col("outcome") == "malformed_json")
+    )
+    assert sorted(windows.collect()) == sorted(want.collect())

@@ -1,68 +1,144 @@
 """Streaming monitors: running outcome counts per tenant, and rejection windows.
 
-Both are stateful Structured Streaming aggregations in update mode.  Each
-micro-batch's updated groups are written under its batch id; the current
-value of a group is its row from the latest batch that updated it, so a
-replayed micro-batch overwrites its own rows and nothing is counted twice.
+Both equal the batch results, however the messages are split into micro-batches.
+Of the rows of one delivery, the one received first counts, and it may come last.
+So the streams carry changes of counts: a delivery's state holds the row that counts
+now, and a better row takes the earlier count back before it adds its own.
+
+Each micro-batch writes its sums of changes under its batch id, and a group's value is
+the sum over all batches.  A replayed micro-batch overwrites its own rows, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from triagelake.operators.contracts import ContractSet
 from triagelake.operators.triage import KEY, pre_outcomes, store_keys
 from triagelake.sources.messages import DELIVERY_KEY
 from triagelake.sources.tablelog import path_exists
+from triagelake.streaming.store_stream import keyed_state
 
 WINDOW = "5 minutes"
 REJECTED = ("unknown_event_type", "contract_violation", "invalid_key", "store_error")
+# Outcomes that need no key state are dealt to this many groups per key, so that a hot key is no hot task.
+SPREAD = 64
+
+_COUNTED = StructType().add("received", LongType())
+for _name in ("body", "client_id", "event_id", "outcome"):
+    _COUNTED = _COUNTED.add(_name, StringType())
+_SEEN = StructType().add("in_store", BooleanType()).add("deliveries", LongType())
+_CHANGE = "message_id string, received long, client_id string, event_id string, outcome string, change long"
+
+
+class CountedRow(StatefulProcessor):
+    """Changes of counts from the rows of each delivery: +1 for the row that counts, -1 for one it replaces.
+
+    The state holds that row with its body, which decides between rows received at the same time.
+    """
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counted = handle.getValueState("counted", _COUNTED)
 
-def _deduped(stream: DataFrame) -> DataFrame:
-    """Deliveries once each however late a repeat comes (delivery keys never expire)."""
-    return stream.dropDuplicates(DELIVERY_KEY)
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        new = min((row.received, row.body, row.client_id, row.event_id, row.outcome) for row in rows)
+        old = tuple(self.counted.get()) if self.counted.exists() else None
+        if old is None or new[:2] < old[:2]:
+            self.counted.update(new)
+            for row, change in ((old, -1), (new, 1)) if old else ((new, 1),):
+                received, _, client_id, event_id, outcome = row
+                yield Row(
+                    message_id=key[0], received=received, client_id=client_id, event_id=event_id, outcome=outcome,
+                    change=change,
+                )
 
+    def close(self) -> None:
+        pass
+
+
+class KeyOutcomes(StatefulProcessor):
+    """Splits a key's storable deliveries into one stored and the rest duplicates, as changes of counts.
+
+    All deliveries of a key that the event store already has are duplicates.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", _SEEN)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        client_id, _, spread = key
+        if spread >= 0:
+            for row in rows:
+                yield Row(client_id=client_id, outcome=row.outcome, change=row.change)
+            return
+        in_store, before = self.seen.get() if self.seen.exists() else (False, 0)
+        after = before + sum(row.change for row in rows)
+        self.seen.update((in_store, after))
+        stored = 0 if in_store else (after > 0) - (before > 0)
+        yield Row(client_id=client_id, outcome="stored", change=stored)
+        yield Row(client_id=client_id, outcome="duplicate", change=after - before - stored)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
+        self.seen.update((True, 0))
+
+    def close(self) -> None:
+        pass
+
+
+def _count_changes(stream: DataFrame, contracts: ContractSet, faults: DataFrame | None) -> DataFrame:
+    """Changes of the deliveries that count; ``outcome`` is '' where it depends on other deliveries."""
+    rows = pre_outcomes(stream, contracts, faults, dedupe=False).select(
+        *DELIVERY_KEY,
+        F.unix_micros("received_at").alias("received"),
+        "body",
+        *KEY,
+        F.coalesce("pre_outcome", F.lit("")).alias("outcome"),
+    )
+    return rows.groupBy(*DELIVERY_KEY).transformWithState(CountedRow(), _CHANGE, "append", "none")
 
-def _upsert_sink(root: str):
+
+def _run(changes: DataFrame, sums: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        sums(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    return write
+    with keyed_state(changes.sparkSession):
+        query = (
+            changes.writeStream.outputMode("append")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def current_values(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest value of every group written by an update-mode sink."""
+    """Every group's counts: the sums of its changes over all micro-batches, without groups that have no delivery."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(root)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def _run(df: DataFrame, root: str, checkpoint: str) -> None:
-    q = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    rows = spark.read.schema(schema).parquet(root)
+    counts = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts]).where(F.col("deliveries") > 0)
 
 
 def run_rejection_windows(stream: DataFrame, contracts: ContractSet, faults: DataFrame | None, root: str) -> DataFrame:
     """Deliveries, rejections and malformed bodies per tenant and five-minute window."""
-    pre = pre_outcomes(_deduped(stream), contracts, faults, dedupe=False)
-    agg = pre.groupBy("client_id", F.window("received_at", WINDOW).alias("w")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(F.col("pre_outcome").isin(*REJECTED)).alias("rejected"),
-        F.count_if(F.col("pre_outcome") == "malformed_json").alias("malformed"),
-    )
-    out = agg.select("client_id", F.col("w.start").alias("window_start"), "deliveries", "rejected", "malformed")
-    _run(out, f"{root}/windows", f"{root}/checkpoints/windows")
+
+    def sums(batch: DataFrame) -> DataFrame:
+        window = F.window(F.timestamp_micros("received"), WINDOW).alias("w")
+        return batch.groupBy("client_id", window).agg(
+            F.sum("change").alias("deliveries"),
+            F.sum(F.when(F.col("outcome").isin(*REJECTED), F.col("change")).otherwise(0)).alias("rejected"),
+            F.sum(F.when(F.col("outcome") == "malformed_json", F.col("change")).otherwise(0)).alias("malformed"),
+        ).select("client_id", F.col("w.start").alias("window_start"), "deliveries", "rejected", "malformed")
+
+    _run(_count_changes(stream, contracts, faults), sums, f"{root}/windows", f"{root}/checkpoints/windows")
     return current_values(
         stream.sparkSession, f"{root}/windows", ["client_id", "window_start"],
         "client_id string, window_start timestamp, deliveries bigint, rejected bigint, malformed bigint",
@@ -74,45 +150,27 @@ def run_outcome_counts(
 ) -> DataFrame:
     """Running deliveries per tenant and outcome, equal to the batch counts.
 
-    Outcomes that do not depend on other deliveries are counted directly.
-    For storable deliveries, a second query keeps every key ever seen (keys
-    never expire) and counts, per tenant, the keys not in the event store:
-    each such key has exactly one stored delivery, every other storable
-    delivery being a duplicate.
+    Of a key's storable deliveries, exactly one is stored unless the event store has the
+    key.  So a key's state needs only their number.
     """
-    spark = stream.sparkSession
-    pre = pre_outcomes(_deduped(stream), contracts, faults, dedupe=False)
-    label = F.coalesce(F.col("pre_outcome"), F.lit("candidate"))
-    by_label = pre.groupBy("client_id", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    _run(by_label, f"{root}/labels", f"{root}/checkpoints/labels")
-    new_keys = (
-        pre.where(F.col("pre_outcome").isNull())
-        .select(*KEY)
-        .dropDuplicates(KEY)
-        .join(store_keys(stored_events), KEY, "left_anti")
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("stored"))
+    outcome_known = F.col("outcome") != ""
+    spread = F.when(outcome_known, F.pmod(F.hash("message_id"), F.lit(SPREAD))).otherwise(F.lit(-1))
+    changes = _count_changes(stream, contracts, faults).withColumn("spread", spread)
+    taken = store_keys(stored_events).distinct().withColumn("spread", F.lit(-1))
+    outcomes = changes.groupBy(*KEY, "spread").transformWithState(
+        KeyOutcomes(), "client_id string, outcome string, change long", "append", "none",
+        initialState=taken.groupBy(*KEY, "spread"),
     )
-    _run(new_keys, f"{root}/stored", f"{root}/checkpoints/stored")
-    return outcome_counts_view(spark, root)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("client_id", "outcome").agg(F.sum("change").alias("deliveries"))
+
+    _run(outcomes, sums, f"{root}/outcomes", f"{root}/checkpoints/outcomes")
+    return outcome_counts_view(stream.sparkSession, root)
 
 
 def outcome_counts_view(spark: SparkSession, root: str) -> DataFrame:
-    labels = current_values(spark, f"{root}/labels", ["client_id", "label"], "client_id string, label string, n bigint")
-    stored = current_values(spark, f"{root}/stored", ["client_id"], "client_id string, stored bigint")
-    direct = labels.where(F.col("label") != "candidate").select(
-        "client_id", F.col("label").alias("outcome"), F.col("n").alias("deliveries")
-    )
-    cand = labels.where(F.col("label") == "candidate").select("client_id", F.col("n").alias("cand"))
-    split = cand.join(stored, "client_id", "left").select(
-        "client_id",
-        F.coalesce(F.col("stored"), F.lit(0)).alias("stored"),
-        (F.col("cand") - F.coalesce(F.col("stored"), F.lit(0))).alias("dup"),
-    )
-    derived = split.select("client_id", F.lit("stored").alias("outcome"), F.col("stored").alias("deliveries")).unionByName(
-        split.select("client_id", F.lit("duplicate").alias("outcome"), F.col("dup").alias("deliveries"))
-    )
-    both = direct.unionByName(derived)
-    return both.groupBy("client_id", "outcome").agg(F.sum("deliveries").cast("bigint").alias("deliveries")).where(
-        F.col("deliveries") > 0
+    """The counts as of the last micro-batch written."""
+    return current_values(
+        spark, f"{root}/outcomes", ["client_id", "outcome"], "client_id string, outcome string, deliveries bigint"
     )
