@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions import json as jf
 from triagelake.functions.text import ecma_to_java_regex
+from triagelake.operators import checks
 from triagelake.operators.contracts import ContractError, ContractSet, contract_problem, registry_check, seed_registry
 from triagelake import schemas
 
@@ -215,3 +216,25 @@ def test_seed_stops_at_an_incomplete_upload(spark, document):
     uploads = spark.createDataFrame([(1, None, document)], schemas.TABLES["contract_uploads"])
     with pytest.raises(ContractError, match="upload 1"):
         seed_registry(contracts_df(spark, []), uploads)
+
+
+def test_enum_shows_values_as_written(spark):
+    schema = {"type": "object", "properties": {"v": {"enum": ["a", 1]}, "in": {"properties": {"w": {"enum": [2]}}}}}
+    bodies = {
+        "m1": '{"v": 1.0}',
+        "m2": '{ "u" : [1, {"v": 3}], "v" : {"z" : 1e2, "a" : "x  y"} , "in" : {"w" : 2.50 } }',
+        "m3": r'{"v": "\u0061", "in": {"w": "}{"}}',
+        "m4": '{"v": 5, "v": null}',
+        "m5": r'{"\u0076": 1}',
+    }
+    messages = messages_df(spark, [(m, b, attrs(event_type="t"), 0, 1) for m, b in bodies.items()])
+    rows = checks.check_enum(checks.checked_deliveries(messages, ContractSet([("t", json.dumps(schema))])))
+    assert {(r.message_id, r.field): (r.value_text, r.passes) for r in rows.collect()} == {
+        ("m1", "v"): ("1.0", True),
+        ("m2", "v"): ('{"z":1e2,"a":"x  y"}', False),
+        ("m2", "w"): ("2.50", False),
+        ("m3", "v"): (r'"\u0061"', True),
+        ("m3", "w"): ('"}{"', False),
+        ("m4", "v"): ("null", False),
+        ("m5", "v"): ("1", True),
+    }

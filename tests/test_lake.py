@@ -41,6 +41,21 @@ def test_split_respects_strings_and_keeps_cut_record(spark):
     assert got == [(1, 1, a), (1, 2, b), (1, 3, cut), (3, 1, a)]
 
 
+def test_split_of_deep_mismatched_and_many_records(spark):
+    deep = '{"a":' * 20 + "1" + "}" * 20
+    lines = [deep + '{"x":1}' + deep, '{"a":1}]{"b":2}{', 'x{"a":1}{"b":2}', '{"a":[1}{"b":2]}{"c":3}', '{"n":[{}]}' * 5000]
+    got = {}
+    for row in ch.split_concatenated_json(lines_df(spark, lines)).orderBy("line_no", "seq").collect():
+        got.setdefault(row.line_no, []).append(row.record)
+    assert got == {
+        1: [deep, '{"x":1}', deep],
+        2: ['{"a":1}', ']{"b":2}', "{"],
+        3: ['x{"a":1}', '{"b":2}'],
+        4: ['{"a":[1}{"b":2]}', '{"c":3}'],
+        5: ['{"n":[{}]}'] * 5000,
+    }
+
+
 def test_quarantine_and_key_fallback(spark):
     recs = [
         record("INSERT", "t#1", 1000),

@@ -15,6 +15,27 @@ from pyspark.sql import functions as F
 
 # JSON white space per RFC 8259: space, tab, line feed, carriage return.
 JSON_WS = " \t\n\r"
+_WS_RE = r"[ \t\r\n]*+"
+_STRING_RE = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def enclosed_re(depth: int = 12) -> str:
+    """Pattern of one step through what brackets enclose: plain text, a string or an inner pair of brackets.
+
+    Inner pairs may nest to ``depth``.  Every repetition is possessive, so matching takes linear time.
+    """
+    plain = rf'[^"{{}}\[\]]++|{_STRING_RE}'
+    step = f"(?:{plain})"
+    for _ in range(depth - 1):
+        step = rf"(?:{plain}|[{{\[]{step}*+[}}\]])"
+    return step
+
+
+# A member of an object after the one before: its name, and its value as written.
+MEMBER_RE = (
+    rf'(?s)\G{_WS_RE}[{{,]{_WS_RE}"((?:[^"\\]++|\\.)*+)"{_WS_RE}:{_WS_RE}'
+    rf'([^"{{}}\[\], \t\r\n]++|{_STRING_RE}|[{{\[]{enclosed_re()}*+[}}\]]){_WS_RE}'
+)
 
 
 def _wrapped_object(text: Column) -> Column:
@@ -88,6 +109,19 @@ def member(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, member_path(name), "variant")
 
 
+def member_text(text: Column, name: Column) -> Column:
+    """The member ``name`` of an object's text as written there, without white space outside strings.
+
+    The last of several members of that name counts.  Null when none is found, which includes
+    names written with escapes and values behind very deeply nested ones.
+    """
+    names = F.reverse(F.regexp_extract_all(text, F.lit(MEMBER_RE), F.lit(1)))
+    values = F.reverse(F.regexp_extract_all(text, F.lit(MEMBER_RE), F.lit(2)))
+    at = F.array_position(names, name).cast("int")
+    value = F.when(at > 0, F.get(values, at - 1))
+    return F.regexp_replace(value, F.lit(rf"({_STRING_RE})|[ \t\r\n]++"), F.lit("$1"))
+
+
 def beside(value: Column, number: Decimal) -> tuple[Column, Column]:
     """A JSON number and a constant as decimals that compare exactly.
 

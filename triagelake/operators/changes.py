@@ -19,8 +19,11 @@ from triagelake.session import spread_for_cpu
 # A string's closing quote may be missing when a line is cut off.
 _NO_BRACKET = r'(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+"?)'
 TO_BRACKET_RE = rf"(?s){_NO_BRACKET}*+[{{}}\[\]]|{_NO_BRACKET}++"
+# A complete record that follows the one before, unless its brackets nest very deeply.
+RECORD_RE = rf"(?s)\G[ \t\r\n]*+\{{{jf.enclosed_re()}*+\}}"
 JSON_WS_EDGES_RE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
+
 IMAGE_FIELDS = ("id", "client_id", "event_id", "event_type", "payload", "created_at")
 OPERATION_RANK = {"REMOVE": 3, "MODIFY": 2, "INSERT": 1}
 
@@ -63,12 +66,21 @@ def split_concatenated_json(lines: DataFrame) -> DataFrame:
     """One row per record piece of each line: ``path, line_no, seq, record``.
 
     A record ends at the ``}`` that closes its top-level object; what never
-    closes is kept whole as the last piece.
+    closes is kept whole as the last piece.  One pattern takes all complete records
+    from the start of a line; only what it leaves (a cut or oddly nested record and
+    what follows) is cut by counting brackets.
     """
-    parts = lines.select("path", "line_no", F.regexp_extract_all("value", F.lit(TO_BRACKET_RE), F.lit(0)).alias("parts"))
-    pieces = F.transform(
+    whole = lines.select(
+        "path", "line_no", "value", F.regexp_extract_all("value", F.lit(RECORD_RE), F.lit(0)).alias("whole")
+    )
+    rest = F.substring("value", F.length(F.array_join("whole", "")) + 1, F.length("value"))
+    parts = whole.select(
+        "path", "line_no", "whole", F.regexp_extract_all(rest, F.lit(TO_BRACKET_RE), F.lit(0)).alias("parts")
+    )
+    others = F.transform(
         _record_spans(F.col("parts")), lambda s: F.array_join(F.slice("parts", s["start"], s["size"]), "")
     )
+    pieces = F.when(F.size("parts") == 0, F.col("whole")).otherwise(F.concat("whole", others))
     trimmed = F.filter(
         F.transform(pieces, lambda p: F.regexp_replace(p, JSON_WS_EDGES_RE, "")), lambda p: p != ""
     )
