@@ -163,3 +163,49 @@ def delivery_latency(outcomes: DataFrame, spans: DataFrame) -> DataFrame:
         ],
         F.max("ms").alias("max_ms"),
     )
+
+
+MINUTE_US = 60_000_000
+SERVICE_TIMEOUT_SECONDS = 30
+
+
+def triage_concurrency(spans: DataFrame, timeout: int = SERVICE_TIMEOUT_SECONDS) -> DataFrame:
+    """How many deliveries triage works on at once, for each minute in which it works on any.
+
+    A span runs from ``started_at`` until before ``ended_at``, for ``timeout`` seconds at most and
+    where its end is unknown.  ``peak`` is the greatest number that run at one instant.  Starts and
+    ends are first added up within each second and then over a minute's seconds, so a busy minute
+    is shared by many tasks.
+    """
+    start = F.unix_micros("started_at")
+    latest = start + F.lit(timeout * 1_000_000)
+    runs = spans.select(start.alias("start"), F.least(F.unix_micros("ended_at"), latest).alias("end")).where("end > start")
+
+    def minute_of(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(MINUTE_US))
+
+    minutes = F.sequence(minute_of(F.col("start")), minute_of(F.col("end") - 1), F.lit(MINUTE_US))
+    parts = runs.select("start", "end", F.explode(minutes).alias("minute"))
+    first, last = F.greatest("start", "minute"), F.least(F.col("end"), F.col("minute") + MINUTE_US)
+
+    def edge(at: Column, change: int, started: Column, busy: Column) -> Column:
+        return F.struct(
+            at.alias("at"), F.lit(change).alias("change"), started.cast("int").alias("started"), busy.alias("busy_us")
+        )
+
+    edges = F.array(
+        edge(first, 1, F.col("start") >= F.col("minute"), last - first), edge(last, -1, F.lit(0), F.lit(0).cast("long"))
+    )
+    # What ends and starts at the same instant doesn't overlap, so instants count as a whole.
+    instants = parts.select("minute", F.explode(edges).alias("e")).groupBy("minute", F.col("e.at").alias("at")).agg(
+        *[F.sum(f"e.{c}").alias(c) for c in ("change", "started", "busy_us")]
+    )
+    second = F.floor((F.col("at") - F.col("minute")) / 1_000_000).alias("second")
+    running = F.sum("change").over(Window.partitionBy("minute", "second").orderBy("at"))
+    seconds = instants.select("*", second).withColumn("running", running).groupBy("minute", "second").agg(
+        F.max("running").alias("highest"), *[F.sum(c).alias(c) for c in ("change", "started", "busy_us")]
+    )
+    before = F.sum("change").over(Window.partitionBy("minute").orderBy("second")) - F.col("change")
+    return seconds.withColumn("peak", before + F.col("highest")).groupBy("minute").agg(
+        F.sum("started").alias("started"), F.max("peak").alias("peak"), F.sum("busy_us").alias("busy_us")
+    ).withColumn("minute", F.timestamp_micros("minute"))

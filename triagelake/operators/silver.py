@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagelake.functions import json as jf
 from triagelake.operators.changes import operation_rank
 from triagelake.operators.store import ts_literal
+from triagelake.session import checkpoint_dir
 
 KEY = ["id", "event_id"]
 STATE_COLUMNS = ["id", "event_id", "event_name", "event_timestamp", "client_id", "payload", "event_type"]
@@ -90,20 +92,77 @@ def silver_rows(flat: DataFrame, processed_at: dt.datetime) -> DataFrame:
     return silver_time_columns(drop_deletes(latest_state(flat)), processed_at).select(*SILVER_COLUMNS)
 
 
-def key_change_history(flat: DataFrame) -> DataFrame:
-    """Each key's distinct changes, newest first; rank 1 is the latest-state winner."""
-    distinct = flat.select(*KEY, "event_name", "event_timestamp", "payload", "record").dropDuplicates(
-        KEY + ["record"]
-    )
-    w = Window.partitionBy(*KEY).orderBy(
+def ranked_changes(flat: DataFrame, *left: str) -> DataFrame:
+    """Each key's distinct changes with their ``rank``, newest first, and what the one before had in the columns ``left``.
+
+    The columns of the change before are named ``earlier_...``; they are null for a key's first change.
+    A key's changes are ranked day by day, then only one row for each day is put in order.  So a
+    key with very many changes is spread over as many tasks as it has days.
+    """
+    day = F.coalesce(F.floor(F.col("event_timestamp") / 86_400_000), F.lit(-(2**62))).alias("change_day")
+    distinct = flat.dropDuplicates(KEY + ["record"]).select("*", day)
+    whole = Window.partitionBy(*KEY, "change_day")
+    newest_first = whole.orderBy(
         F.col("event_timestamp").desc_nulls_last(),
         operation_rank(F.col("event_name")).desc(),
         F.col("payload").desc_nulls_last(),
         F.col("record").asc(),
     )
-    return distinct.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        *KEY, "rank", "event_name", "event_timestamp", "payload"
+    in_day = distinct.select(
+        "*",
+        F.row_number().over(newest_first).alias("at"),
+        F.count(F.lit(1)).over(whole).alias("changes"),
+        *[F.lead(c).over(newest_first).alias(f"earlier_{c}") for c in left],
+    )
+    checkpoint_dir(in_day.sparkSession)
+    in_day = in_day.checkpoint()
+    days = Window.partitionBy(*KEY).orderBy(F.col("change_day").desc())
+    starts = in_day.where("at = 1").select(
+        *[F.col(c).alias(f"day_{c}") for c in (*KEY, "change_day")],
+        F.coalesce(F.sum("changes").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("newer"),
+        *[F.lead(c).over(days).alias(f"day_{c}") for c in left],
+    )
+    same_day = F.lit(True)
+    for c in (*KEY, "change_day"):
+        same_day = same_day & F.col(c).eqNullSafe(F.col(f"day_{c}"))
+    earlier = {
+        f"earlier_{c}": F.when(F.col("at") < F.col("changes"), F.col(f"earlier_{c}")).otherwise(F.col(f"day_{c}")) for c in left
+    }
+    ranked = in_day.join(starts, same_day).withColumns({"rank": (F.col("newer") + F.col("at")).cast("int"), **earlier})
+    return ranked.select(*flat.columns, "rank", *earlier)
+
+
+def key_change_history(flat: DataFrame) -> DataFrame:
+    """Each key's distinct changes, newest first; rank 1 is the latest-state winner."""
+    changes = flat.select(*KEY, "event_name", "event_timestamp", "payload", "record")
+    return ranked_changes(changes).select(*KEY, "rank", "event_name", "event_timestamp", "payload")
+
+
+def _image_digest(record: Column, image: str) -> Column:
+    """Equal for images with the same fields and values in any order; null where there is no row."""
+    value = F.try_variant_get(F.try_parse_json(record), f"$.dynamodb.{image}", "variant")
+    return F.when(jf.value_kind(value) != "null", F.sha2(F.to_json(value), 256))
+
+
+def change_gap_audit(flat: DataFrame) -> DataFrame:
+    """Changes that found another row than their key's previous change left, which shows that the feed lost some.
+
+    ``finding`` is ``unknown_row`` for a row found where none was left, ``forgotten_row`` for
+    none found where one was left, and ``different_row`` where both exist and differ.
+    """
+    changes = flat.select(
+        *KEY, "event_name", "event_timestamp", "payload", "record",
+        _image_digest(F.col("record"), "OldImage").alias("found"),
+        _image_digest(F.col("record"), "NewImage").alias("row"),
+    )
+    found, left = F.col("found"), F.col("earlier_row")
+    finding = (
+        F.when(found.isNotNull() & left.isNull(), F.lit("unknown_row"))
+        .when(found.isNull() & left.isNotNull(), F.lit("forgotten_row"))
+        .when(found != left, F.lit("different_row"))
     )
+    audited = ranked_changes(changes, "row").withColumn("finding", finding)
+    return audited.where(F.col("finding").isNotNull()).select(*KEY, "rank", "event_name", "event_timestamp", "finding")
 
 
 def silver_store_reconcile(stored_events: DataFrame, live: DataFrame) -> DataFrame:

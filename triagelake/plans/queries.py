@@ -121,6 +121,10 @@ def delivery_latency(spark, tables_dir):
     return audit.delivery_latency(_outcomes(spark, tables_dir), _t(spark, tables_dir, "delivery_spans"))
 
 
+def triage_concurrency(spark, tables_dir):
+    return audit.triage_concurrency(_t(spark, tables_dir, "delivery_spans"))
+
+
 def event_trace(spark, tables_dir):
     return trace.event_trace(
         _outcomes(spark, tables_dir), _t(spark, tables_dir, "stored_events"), _t(spark, tables_dir, "dead_letters"),
@@ -416,6 +420,10 @@ def key_change_history(spark, tables_dir):
     return sv.key_change_history(_flat(spark, tables_dir))
 
 
+def change_gap_audit(spark, tables_dir):
+    return sv.change_gap_audit(_flat(spark, tables_dir))
+
+
 def silver_store_reconcile(spark, tables_dir):
     return sv.silver_store_reconcile(_t(spark, tables_dir, "stored_events"), _live(spark, tables_dir))
 
