@@ -68,6 +68,17 @@ def test_simhash_groups(spark):
     assert kept.schema == documents(spark, texts).schema
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprint_blocks_are_not_broadcast(spark, tmp_path):
+    """Rows are many times larger once exploded than the file that Spark sizes them by."""
+    spark.range(100).selectExpr("xxhash64(id) AS fingerprint", "id AS first").write.parquet(str(tmp_path / "values"))
+    plan = plan_of(simhash.close_pairs(spark.read.parquet(str(tmp_path / "values"))))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_close_pairs_find_every_pair(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(20)]

@@ -77,7 +77,9 @@ def close_pairs(values: DataFrame, max_distance: int = 2, blocks: int = 8) -> Da
         F.array(*[F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)])
     )
     keyed = values.select("fingerprint", "first", keys.alias("k")).select("fingerprint", "first", "k.part", "k.bits")
-    left, right = keyed.alias("l"), keyed.alias("r")
+    # Spark sizes rows before they are exploded by the file they come from, and would broadcast
+    # many times what it allows for.  So the join is told to sort.
+    left, right = keyed.alias("l"), keyed.hint("merge").alias("r")
     return left.join(
         right,
         (F.col("l.part") == F.col("r.part"))
