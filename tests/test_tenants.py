@@ -33,6 +33,16 @@ def test_feed_delivers_each_change_once_to_its_tenant(spark, tmp_path):
     assert sorted(at_once.collect()) == sorted(found)
 
 
+def test_feed_writes_few_files(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "feed")
+    records = [record("INSERT", f"tenant-{tenant}#{n}", DAY1) for tenant in range(20) for n in range(10)]
+    lines_df(spark, records, "2026/03/01").write.parquet(source)
+    run_tenant_feed(read_raw_line_stream(spark, source), root)
+    assert read_tenant_feed(spark, root).count() == 200
+    # One for each tenant, and one more wherever a task ends within a tenant.
+    assert len([*(tmp_path / "feed" / "tenants").rglob("*.parquet")]) < 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "made-up"])
 def test_an_offboarded_tenant_leaves_every_layer(spark, tmp_path, tables_dir, folder):
     if folder == "made-up":

@@ -30,14 +30,20 @@ def run_tenant_feed(lines: DataFrame, root: str) -> None:
     """Deliver every change available now, resuming from the checkpoint under ``root``.
 
     A micro-batch has a folder of its own within each tenant's and replaces it when it
-    is replayed.  Folder names are encoded, as ids may hold any character.
+    is replayed.  Folder names are encoded, as ids may hold any character.  Rows are dealt
+    by ranges of tenants, so that small tenants get one file each and large ones several.
     """
     root = root.rstrip("/")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({"tenant": F.url_encode("client_id"), "batch_id": F.lit(batch_id)})
-        placed = rows.hint("rebalance", F.col("tenant")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        placed.partitionBy("tenant", "batch_id").parquet(f"{root}/tenants")
+        # Finding the ranges reads the rows once more, which must not run through the query's state again.
+        batch.persist()
+        try:
+            rows = batch.withColumns({"tenant": F.url_encode("client_id"), "batch_id": F.lit(batch_id)})
+            placed = rows.repartitionByRange("tenant", F.xxhash64("record")).write.mode("overwrite")
+            placed.option("partitionOverwriteMode", "dynamic").partitionBy("tenant", "batch_id").parquet(f"{root}/tenants")
+        finally:
+            batch.unpersist()
 
     query = (
         tenant_changes(lines)
