@@ -79,6 +79,16 @@ def test_fingerprint_blocks_are_not_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_texts_are_shuffled_once(spark, tmp_path):
+    rng = random.Random(5)
+    documents(spark, [words(rng, "abcdefgh", 30) for _ in range(40)]).write.parquet(str(tmp_path / "documents"))
+    rows = spark.read.parquet(str(tmp_path / "documents"))
+    for kept in (simhash.drop_near_duplicates(rows), mixing.mixed_documents(rows)):
+        scans = [line for line in plan_of(kept).splitlines() if "FileScan" in line and "text" in line]
+        assert len(scans) == 1 and plan_of(kept).count("Exchange hashpartitioning") == 2
+        assert kept.count() == kept.where("text is not null").count() > 0
+
+
 def test_close_pairs_find_every_pair(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(20)]

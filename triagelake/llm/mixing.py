@@ -193,6 +193,10 @@ def mixed_documents(documents: DataFrame, cap: int = 3) -> DataFrame:
     documents = documents.where("doc_id is not null")
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("source_key")).alias("nth")
     copies = staged(_copies(documents, cap).select("doc_id", nth, "copies"), "copies")
+    if copies.where("nth > 1").isEmpty():
+        # Without shared ids, the texts are shuffled once and need no numbers.
+        rows = documents.select(F.struct("*").alias("row"), "doc_id").join(copies.where("copies > 0").hint("merge"), "doc_id")
+        return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
     taken = copies.where("copies > 0").select("doc_id", "nth", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", _source_key().alias("source_key")).select("row", "doc_id", nth)
     return rows.join(taken, ["doc_id", "nth"]).select("row.*")

@@ -124,7 +124,10 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     gone, shared = ids.where("id != component_id"), ids.where("id = component_id and shared")
     whole = F.struct(*[documents[c] for c in documents.columns]).alias("row")
     rows = documents.select(whole)
-    single = rows.join(gone.unionByName(shared).select("id"), F.col("row.doc_id") == F.col("id"), "left_anti")
+    # Texts are shuffled once, and a second time only if ids are shared.
+    single = rows.join(gone.unionByName(shared).select("id").hint("merge"), F.col("row.doc_id") == F.col("id"), "left_anti")
+    if shared.isEmpty():
+        return single.select("row.*")
     several = rows.join(shared.select("id"), F.col("row.doc_id") == F.col("id"), "left_semi")
     several = several.select("row", "row.doc_id", fingerprint_of(options.get("shingle_words", 3))("row.text").alias("fingerprint"))
     return single.unionByName(several.dropDuplicates(["doc_id", "fingerprint"]).select("row")).select("row.*")
