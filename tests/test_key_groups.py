@@ -1,6 +1,7 @@
 import pandas as pd
 
 from triagelake.streaming import key_groups
+from triagelake.streaming.monitors import CountedRow
 from triagelake.streaming.store_stream import FirstOfKey
 
 KEYS = [f"k{i}" for i in range(500)]
@@ -49,6 +50,27 @@ def test_a_group_takes_few_calls_for_many_keys():
     assert states["taken"].calls == 4
 
 
+def test_counted_rows_take_few_calls_for_many_deliveries():
+    counted, states = started(CountedRow())
+    rows = [{"delivery": key, "received": 5, "body": "b", "client_id": "t", "event_id": key, "outcome": ""} for key in KEYS]
+    assert len(handled(counted, rows)) == len(KEYS)
+    assert not handled(counted, rows)
+    assert sum(state.calls for state in states.values()) == 4
+
+
+def test_smaller_body_counts_among_rows_received_together():
+    counted, _ = started(CountedRow())
+
+    def changes(body, outcome):
+        row = {"delivery": "d", "received": 5, "body": body, "client_id": "t", "event_id": "e", "outcome": outcome}
+        return [(r["outcome"], r["change"]) for r in handled(counted, [row])]
+
+    assert changes("m", "first") == [("first", 1)]
+    assert changes("z", "greater") == []
+    assert changes("a", "smaller") == [("first", -1), ("smaller", 1)]
+    assert changes("b", "between") == []
+
+
 def test_long_lists_are_written_anew():
     handle = Listed()
     values = key_groups.KeyValues(handle, "values")

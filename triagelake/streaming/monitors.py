@@ -12,51 +12,75 @@ counted twice.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from triagelake.operators.contracts import ContractSet
 from triagelake.operators.triage import KEY, pre_outcomes, store_keys
 from triagelake.sources.messages import DELIVERY_KEY
 from triagelake.sources.tablelog import path_exists
+from triagelake.streaming.key_groups import KeyValues, group_of, grouped_keys, key_text
 from triagelake.streaming.store_stream import keyed_state
 
 WINDOW = "5 minutes"
 REJECTED = ("unknown_event_type", "contract_violation", "invalid_key", "store_error")
-# Outcomes that need no key state are dealt to this many groups per key, so that a hot key is no hot task.
-SPREAD = 64
-
-_COUNTED = StructType().add("received", LongType())
-for _name in ("body", "client_id", "event_id", "outcome"):
-    _COUNTED = _COUNTED.add(_name, StringType())
-_SEEN = StructType().add("in_store", BooleanType()).add("deliveries", LongType())
-_CHANGE = "message_id string, received long, client_id string, event_id string, outcome string, change long"
+_BODIES = StructType().add("bodies", StringType())
+_CHANGE = "delivery string, received long, client_id string, event_id string, outcome string, change long"
 
 
 class CountedRow(StatefulProcessor):
     """Changes of counts from the rows of each delivery: +1 for the row that counts, -1 for one it replaces.
 
-    The state holds that row with its body, which decides between rows received at the same time.
+    The state holds that row.  Bodies, which decide between rows received at the same time, are
+    kept apart and read only where such rows differ.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", _COUNTED)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        new = min((row.received, row.body, row.client_id, row.event_id, row.outcome) for row in rows)
-        old = tuple(self.counted.get()) if self.counted.exists() else None
-        if old is None or new[:2] < old[:2]:
-            self.counted.update(new)
-            for row, change in ((old, -1), (new, 1)) if old else ((new, 1),):
-                received, _, client_id, event_id, outcome = row
-                yield Row(
-                    message_id=key[0], received=received, client_id=client_id, event_id=event_id, outcome=outcome,
-                    change=change,
-                )
+        self.counted = KeyValues(handle, "counted")
+        self.bodies = handle.getListState("bodies", _BODIES)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        order = ["received", "body", "client_id", "event_id", "outcome"]
+        best = {}
+        for part in rows:
+            for delivery, *row in zip(*(part[name].tolist() for name in ("delivery", *order)), strict=True):
+                if delivery not in best or row < best[delivery]:
+                    best[delivery] = row
+        counted, earlier_bodies = self.counted.read(), None
+        changes, bodies, out = {}, {}, []
+        for delivery, (received, body, *counts) in best.items():
+            digest = hashlib.sha256(body.encode("utf-8", "surrogatepass")).hexdigest()
+            old = counted.get(delivery)
+            if old and (received > old[0] or (received == old[0] and digest == old[1])):
+                continue
+            if old and received == old[0]:
+                if earlier_bodies is None:
+                    earlier_bodies = self._bodies()
+                if body > earlier_bodies[delivery]:
+                    continue
+            changes[delivery], bodies[delivery] = [received, digest, *counts], body
+            if old:
+                out.append((delivery, old[0], *old[2:], -1))
+            out.append((delivery, received, *counts, 1))
+        if out:
+            self.counted.add(changes, counted)
+            self.bodies.appendValue((json.dumps(bodies),))
+            yield pd.DataFrame(out, columns=["delivery", "received", "client_id", "event_id", "outcome", "change"])
+
+    def _bodies(self) -> dict:
+        """The body of each row that counts: the last one on record."""
+        bodies = {}
+        for (entry,) in self.bodies.get():
+            bodies.update(json.loads(entry))
+        return bodies
 
     def close(self) -> None:
         pass
@@ -65,27 +89,37 @@ class CountedRow(StatefulProcessor):
 class KeyOutcomes(StatefulProcessor):
     """Splits a key's storable deliveries into one stored and the rest duplicates, as changes of counts.
 
-    All deliveries of a key that the event store already has are duplicates.
+    The state holds each key's number of storable deliveries, or null if the event store
+    already has the key, whose deliveries are all duplicates.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", _SEEN)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        client_id, _, spread = key
-        if spread >= 0:
-            for row in rows:
-                yield Row(client_id=client_id, outcome=row.outcome, change=row.change)
-            return
-        in_store, before = self.seen.get() if self.seen.exists() else (False, 0)
-        after = before + sum(row.change for row in rows)
-        self.seen.update((in_store, after))
-        stored = 0 if in_store else (after > 0) - (before > 0)
-        yield Row(client_id=client_id, outcome="stored", change=stored)
-        yield Row(client_id=client_id, outcome="duplicate", change=after - before - stored)
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self.seen.update((True, 0))
+        self.seen = KeyValues(handle, "seen")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        counts, storable = Counter(), Counter()
+        for part in rows:
+            columns = (part[name].tolist() for name in ("key", "client_id", "outcome", "change"))
+            for name, client_id, outcome, change in zip(*columns, strict=True):
+                if outcome:
+                    counts[client_id, outcome] += change
+                else:
+                    storable[name, client_id] += change
+        if storable:
+            seen, now = self.seen.read(), {}
+            for (name, client_id), change in storable.items():
+                before, stored = seen.get(name, 0), 0
+                if before is not None:
+                    now[name] = before + change
+                    stored = (now[name] > 0) - (before > 0)
+                counts[client_id, "stored"] += stored
+                counts[client_id, "duplicate"] += change - stored
+            self.seen.add(now, seen)
+        yield pd.DataFrame([(*group, change) for group, change in counts.items()], columns=["client_id", "outcome", "change"])
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: object) -> None:
+        for names in initialState["keys"]:
+            self.seen.add(dict.fromkeys(names))
 
     def close(self) -> None:
         pass
@@ -94,13 +128,14 @@ class KeyOutcomes(StatefulProcessor):
 def _count_changes(stream: DataFrame, contracts: ContractSet, faults: DataFrame | None) -> DataFrame:
     """Changes of the deliveries that count; ``outcome`` is '' where it depends on other deliveries."""
     rows = pre_outcomes(stream, contracts, faults, dedupe=False).select(
-        *DELIVERY_KEY,
+        key_text(*DELIVERY_KEY).alias("delivery"),
         F.unix_micros("received_at").alias("received"),
         "body",
         *KEY,
         F.coalesce("pre_outcome", F.lit("")).alias("outcome"),
     )
-    return rows.groupBy(*DELIVERY_KEY).transformWithState(CountedRow(), _CHANGE, "append", "none")
+    grouped = rows.withColumn("group", group_of(F.col("delivery"))).groupBy("group")
+    return grouped.transformWithStateInPandas(CountedRow(), _CHANGE, "append", "none")
 
 
 def _run(changes: DataFrame, sums: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
@@ -153,13 +188,12 @@ def run_outcome_counts(
     Of a key's storable deliveries, exactly one is stored unless the event store has the
     key.  So a key's state needs only their number.
     """
-    outcome_known = F.col("outcome") != ""
-    spread = F.when(outcome_known, F.pmod(F.hash("message_id"), F.lit(SPREAD))).otherwise(F.lit(-1))
-    changes = _count_changes(stream, contracts, faults).withColumn("spread", spread)
-    taken = store_keys(stored_events).distinct().withColumn("spread", F.lit(-1))
-    outcomes = changes.groupBy(*KEY, "spread").transformWithState(
+    # Only storable deliveries need their key's state; the others are dealt by delivery, so that a hot key is no hot task.
+    dealt_by = F.when(F.col("outcome") == "", F.col("key")).otherwise(F.col("delivery"))
+    changes = _count_changes(stream, contracts, faults).withColumn("key", key_text(*KEY)).withColumn("group", group_of(dealt_by))
+    outcomes = changes.groupBy("group").transformWithStateInPandas(
         KeyOutcomes(), "client_id string, outcome string, change long", "append", "none",
-        initialState=taken.groupBy(*KEY, "spread"),
+        initialState=grouped_keys(store_keys(stored_events), *KEY).groupBy("group"),
     )
 
     def sums(batch: DataFrame) -> DataFrame:
