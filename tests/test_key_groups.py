@@ -1,7 +1,7 @@
 import pandas as pd
 
 from triagelake.streaming import key_groups
-from triagelake.streaming.monitors import CountedRow
+from triagelake.streaming.monitors import CountedRow, KeyOutcomes
 from triagelake.streaming.store_stream import FirstOfKey
 
 KEYS = [f"k{i}" for i in range(500)]
@@ -58,6 +58,14 @@ def test_counted_rows_take_few_calls_for_many_deliveries():
     assert sum(state.calls for state in states.values()) == 4
 
 
+def test_outcomes_take_few_calls_for_many_keys():
+    outcomes, states = started(KeyOutcomes())
+    rows = [{"key": key, "client_id": "t", "outcome": "", "change": 1} for key in KEYS]
+    counts = {row["outcome"]: row["change"] for row in handled(outcomes, rows)}
+    assert counts == {"stored": len(KEYS), "duplicate": 0}
+    assert states["seen"].calls == 2
+
+
 def test_smaller_body_counts_among_rows_received_together():
     counted, _ = started(CountedRow())
 
