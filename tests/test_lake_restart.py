@@ -54,3 +54,21 @@ def test_a_day_has_few_files(spark, tmp_path):
     run_raw_to_silver(spark, lines, str(tmp_path / "work"), "silver_few_files", str(root), NOW)
     days = [*root.glob("year=*/month=*/day=*")]
     assert len(days) > 10 and all(len([*day.glob("part-*.parquet")]) == 1 for day in days)
+
+
+def test_state_has_one_file_for_each_bucket_however_many_tasks_write(spark, tmp_path):
+    lines = lines_df(spark, [record("INSERT", f"t#{i}", DAY1 + i) for i in range(400)])
+    job = IncrementalSilver(spark, str(tmp_path), "silver_state_files", buckets=4)
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
+    before = {name: spark.conf.get(name) for name in many_tasks}
+    for name, value in many_tasks.items():
+        spark.conf.set(name, value)
+    try:
+        for increment in range(2):
+            job.apply(lines if increment == 0 else lines_df(spark, [record("REMOVE", "t#7", DAY2)]), increment, NOW)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    folders = [*(tmp_path / "state").glob("bucket=*/increment=*")]
+    assert len(folders) == 5 and all(len([*folder.glob("part-*.parquet")]) == 1 for folder in folders)
+    assert job.silver().count() == 399

@@ -135,11 +135,13 @@ class IncrementalSilver:
         self.silver_table = silver_table
         self.buckets = buckets
 
-    def _state(self, buckets: list[int]) -> DataFrame:
-        """The latest changes of the keys in some buckets."""
+    def _state(self, keys: DataFrame) -> DataFrame:
+        """The latest changes of some keys (``id, event_id, bucket``), of whose buckets alone files are read."""
         if not path_exists(self.spark, self.state_root):
             return self.spark.createDataFrame([], STATE)
+        buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
         rows = self.spark.read.schema(STATE).parquet(self.state_root).where(F.col("bucket").isin(buckets))
+        rows = rows.alias("old").join(keys.alias("new"), _same_key("old", "new"), "left_semi")
         return sv.latest_state(rows.withColumns({c: F.lit(None).cast("string") for c in ("client_id", "event_type")}))
 
     def apply(self, lines: DataFrame, increment: int, processed_at: dt.datetime) -> dict:
@@ -153,11 +155,12 @@ class IncrementalSilver:
         new = sv.latest_state(ch.change_flatten(changes)).withColumn(
             "bucket", F.pmod(F.xxhash64(*sv.KEY), F.lit(self.buckets)).cast("int")
         )
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        new.write.mode("overwrite").parquet(f"{work}/new")
+        new = self.spark.read.schema(new.schema).parquet(f"{work}/new")
         old_day = F.when(F.col("old.event_name").isin(*sv.LIVE_OPERATIONS), _day("old"))
         new_day = F.when(F.col("new.event_name").isin(*sv.LIVE_OPERATIONS), _day("new"))
         won = (
-            new.alias("new").join(self._state(buckets).alias("old"), _same_key("new", "old"), "left")
+            new.alias("new").join(self._state(new.select(*sv.KEY, "bucket")).alias("old"), _same_key("new", "old"), "left")
             .where(F.col("old.id").isNull() | (sv.order_key("new") > sv.order_key("old")))
             .select("new.*", F.array_compact(F.array(old_day, new_day)).alias("days"))
         )
@@ -175,7 +178,14 @@ class IncrementalSilver:
             touched = {(day // 10000, day // 100 % 100, day % 100) for day in touched}
             st.write_silver(rows, self.silver_table, self.silver_root, days_touched=touched)
         latest = won.withColumn("increment", F.lit(increment).cast("long")).select(*STATE.fieldNames())
-        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "increment").parquet(self.state_root)
+        # Gathered by bucket, so that the number of files doesn't grow with that of the tasks that write.
+        (
+            latest.hint("rebalance", F.col("bucket"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "increment")
+            .parquet(self.state_root)
+        )
         return {"days": sorted(touched)}
 
     def silver(self) -> DataFrame:
