@@ -3,7 +3,7 @@
 import pytest
 
 from triagelake.operators import silver as sv
-from triagelake.plans.lake_job import IncrementalSilver, run_raw_to_silver
+from triagelake.plans.lake_job import IncrementalSilver, run_raw_to_silver, stage_changes
 from triagelake.sources import silver_table as st
 
 from tests.test_lake import DAY1, DAY2, NOW, lines_df, record
@@ -72,3 +72,9 @@ def test_state_has_one_file_for_each_bucket_however_many_tasks_write(spark, tmp_
     folders = [*(tmp_path / "state").glob("bucket=*/increment=*")]
     assert len(folders) == 5 and all(len([*folder.glob("part-*.parquet")]) == 1 for folder in folders)
     assert job.silver().count() == 399
+
+
+def test_only_records_set_aside_are_staged_with_their_text(spark, tmp_path):
+    staged, _, _ = stage_changes(lines_df(spark, [record("INSERT", "t#1", DAY1), "{"]), str(tmp_path))
+    rows = {r.error_type is None: r for r in staged.collect()}
+    assert rows[True].record is None and rows[True].id == "t#1" and rows[False].record == "{"

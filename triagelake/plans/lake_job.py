@@ -33,12 +33,14 @@ def stage_changes(lines: DataFrame, path: str) -> tuple[DataFrame, Observation,
     """Split and parse every raw line once and write the records to ``path``.
 
     Both the quarantine and silver read this staged table, so JSON is parsed
-    once per record and lineage is cut before the key shuffle.
+    once per record and lineage is cut before the key shuffle.  Only the quarantine
+    needs a record's text, so that of the others isn't written.
     """
     read_obs = Observation("raw_read")
     rec_obs = Observation("raw_records")
     observed = lines.observe(read_obs, F.count(F.lit(1)).alias("raw_lines"))
-    staged = ch.parsed_changes(observed).select(*STAGED_COLUMNS).observe(
+    set_aside = F.when(F.col("error_type").isNotNull(), F.col("record"))
+    staged = ch.parsed_changes(observed).select(*STAGED_COLUMNS).withColumn("record", set_aside).observe(
         rec_obs,
         F.count(F.lit(1)).alias("raw_records"),
         F.count_if(F.col("error_type").isNotNull()).alias("quarantined"),
