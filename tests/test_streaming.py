@@ -95,3 +95,12 @@ def test_stream_monitors_take_back_earlier_counts(spark, tmp_path, order):
         F.count("*"), F.count_if(F.col("decision") == "TO_DLQ"), F.count_if(F.col("outcome") == "malformed_json")
     )
     assert sorted(windows.collect()) == sorted(want.collect())
+
+
+def test_outcome_counts_make_no_calls_to_a_state_store(spark, tmp_path):
+    messages_df(spark, FIRST).write.parquet(str(tmp_path / "in"))
+    stream = read_message_stream(spark, str(tmp_path / "in"))
+    stored = empty(spark, schemas.STORED_EVENTS)
+    monitors.run_outcome_counts(stream, ContractSet([("limit.changed", LIMIT)]), None, stored, str(tmp_path / "c"))
+    checkpoint = tmp_path / "c" / "checkpoints" / "outcomes"
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()

@@ -2,12 +2,15 @@
 
 Both equal the batch results, however the messages are split into micro-batches.
 Of the rows of one delivery, the one received first counts, and it may come last.
-So the streams carry changes of counts: a delivery's state holds the row that counts
-now, and a better row takes the earlier count back before it adds its own.
+So the monitors work on changes of counts: a better row takes the earlier count back
+before it adds its own.
 
-Each micro-batch writes its sums of changes under its batch id, and a group's value is
-the sum over all batches.  A replayed micro-batch overwrites its own rows, so nothing is
-counted twice.
+What earlier micro-batches brought is kept in tables with a folder for each batch id, and
+a micro-batch joins them for its own deliveries and keys.  It also writes its sums of
+changes under its id, and a group's value is the sum over all batches.  A replayed
+micro-batch reads only those before it and overwrites its own rows, so nothing is counted twice.
+
+``CountedRow`` and ``KeyOutcomes`` apply the same rules to state in a state store.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StringType, StructType
@@ -27,13 +30,11 @@ from triagelake.operators.contracts import ContractSet
 from triagelake.operators.triage import KEY, pre_outcomes, store_keys
 from triagelake.sources.messages import DELIVERY_KEY
 from triagelake.sources.tablelog import path_exists
-from triagelake.streaming.key_groups import KeyValues, group_of, grouped_keys, key_text
-from triagelake.streaming.store_stream import keyed_state
+from triagelake.streaming.key_groups import KeyValues
 
 WINDOW = "5 minutes"
 REJECTED = ("unknown_event_type", "contract_violation", "invalid_key", "store_error")
 _BODIES = StructType().add("bodies", StringType())
-_CHANGE = "delivery string, received long, client_id string, event_id string, outcome string, change long"
 
 
 class CountedRow(StatefulProcessor):
@@ -125,32 +126,43 @@ class KeyOutcomes(StatefulProcessor):
         pass
 
 
-def _count_changes(stream: DataFrame, contracts: ContractSet, faults: DataFrame | None) -> DataFrame:
-    """Changes of the deliveries that count; ``outcome`` is '' where it depends on other deliveries."""
-    rows = pre_outcomes(stream, contracts, faults, dedupe=False).select(
-        key_text(*DELIVERY_KEY).alias("delivery"),
-        F.unix_micros("received_at").alias("received"),
-        "body",
-        *KEY,
-        F.coalesce("pre_outcome", F.lit("")).alias("outcome"),
-    )
-    grouped = rows.withColumn("group", group_of(F.col("delivery"))).groupBy("group")
-    return grouped.transformWithStateInPandas(CountedRow(), _CHANGE, "append", "none")
+def _kept(rows: DataFrame, spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rows into its folder of a table, and return the table up to it."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    schema = StructType(rows.schema.fields).add("batch_id", "long")
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") <= batch_id)
 
 
-def _run(changes: DataFrame, sums: Callable[[DataFrame], DataFrame], root: str, checkpoint: str) -> None:
+def _count_changes(
+    spark: SparkSession, batch: DataFrame, batch_id: int, contracts: ContractSet, faults: DataFrame | None, root: str
+) -> DataFrame:
+    """Changes of the deliveries that count: +1 for a row that counts now, -1 for one that it replaces.
+
+    ``outcome`` is '' where it depends on other deliveries.
+    """
+    outcome = F.coalesce("pre_outcome", F.lit("")).alias("outcome")
+    rows = pre_outcomes(batch, contracts, faults, dedupe=False).select(
+        *DELIVERY_KEY, F.struct("received_at", "body", *KEY, outcome).alias("row")
+    )
+    seen = _kept(rows.groupBy(*DELIVERY_KEY).agg(F.min("row").alias("row")), spark, f"{root}/deliveries", batch_id)
+    new, earlier = seen.where(F.col("batch_id") == batch_id), seen.where(F.col("batch_id") < batch_id)
+    # Found by key alone and written, as few deliveries come again: bodies then stay out of the shuffles.
+    again = earlier.select(*DELIVERY_KEY).join(new.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi").distinct()
+    again = _kept(again, spark, f"{root}/repeated", batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+    before = earlier.join(again, DELIVERY_KEY).groupBy(*DELIVERY_KEY).agg(F.min("row").alias("before"))
+    before = _kept(before, spark, f"{root}/replaceable", batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+    counted = new.join(before, DELIVERY_KEY, "left").where(F.col("before").isNull() | (F.col("row") < F.col("before")))
+    both = [F.struct(F.col(c).alias("row"), F.lit(n).cast("long").alias("change")) for c, n in (("row", 1), ("before", -1))]
+    changes = counted.select(F.explode(F.array(*both)).alias("c")).where("c.row IS NOT NULL")
+    return changes.select("c.row.received_at", *[f"c.row.{c}" for c in KEY], "c.row.outcome", "c.change")
+
+
+def _run(stream: DataFrame, sums: Callable[[DataFrame, int], DataFrame], root: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        sums(batch, batch_id).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    with keyed_state(changes.sparkSession):
-        query = (
-            changes.writeStream.outputMode("append")
-            .foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def current_values(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
@@ -164,16 +176,18 @@ def current_values(spark: SparkSession, root: str, keys: list[str], schema: str)
 
 def run_rejection_windows(stream: DataFrame, contracts: ContractSet, faults: DataFrame | None, root: str) -> DataFrame:
     """Deliveries, rejections and malformed bodies per tenant and five-minute window."""
+    spark = stream.sparkSession
 
-    def sums(batch: DataFrame) -> DataFrame:
-        window = F.window(F.timestamp_micros("received"), WINDOW).alias("w")
-        return batch.groupBy("client_id", window).agg(
+    def sums(batch: DataFrame, batch_id: int) -> DataFrame:
+        window = F.window("received_at", WINDOW).alias("w")
+        changes = _count_changes(spark, batch, batch_id, contracts, faults, f"{root}/state/windows")
+        return changes.groupBy("client_id", window).agg(
             F.sum("change").alias("deliveries"),
             F.sum(F.when(F.col("outcome").isin(*REJECTED), F.col("change")).otherwise(0)).alias("rejected"),
             F.sum(F.when(F.col("outcome") == "malformed_json", F.col("change")).otherwise(0)).alias("malformed"),
         ).select("client_id", F.col("w.start").alias("window_start"), "deliveries", "rejected", "malformed")
 
-    _run(_count_changes(stream, contracts, faults), sums, f"{root}/windows", f"{root}/checkpoints/windows")
+    _run(stream, sums, f"{root}/windows", f"{root}/checkpoints/windows")
     return current_values(
         stream.sparkSession, f"{root}/windows", ["client_id", "window_start"],
         "client_id string, window_start timestamp, deliveries bigint, rejected bigint, malformed bigint",
@@ -185,21 +199,37 @@ def run_outcome_counts(
 ) -> DataFrame:
     """Running deliveries per tenant and outcome, equal to the batch counts.
 
-    Of a key's storable deliveries, exactly one is stored unless the event store has the
-    key.  So a key's state needs only their number.
+    Of a key's storable deliveries, exactly one is stored unless the event store had the
+    key when the first micro-batch ran.  So of earlier micro-batches, a key needs only their number.
     """
-    # Only storable deliveries need their key's state; the others are dealt by delivery, so that a hot key is no hot task.
-    dealt_by = F.when(F.col("outcome") == "", F.col("key")).otherwise(F.col("delivery"))
-    changes = _count_changes(stream, contracts, faults).withColumn("key", key_text(*KEY)).withColumn("group", group_of(dealt_by))
-    outcomes = changes.groupBy("group").transformWithStateInPandas(
-        KeyOutcomes(), "client_id string, outcome string, change long", "append", "none",
-        initialState=grouped_keys(store_keys(stored_events), *KEY).groupBy("group"),
-    )
-
-    def sums(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("client_id", "outcome").agg(F.sum("change").alias("deliveries"))
-
-    _run(outcomes, sums, f"{root}/outcomes", f"{root}/checkpoints/outcomes")
+    spark, state = stream.sparkSession, f"{root}/state/outcomes"
+
+    def sums(batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            _kept(store_keys(stored_events).distinct(), spark, f"{state}/stored", 0)
+        changes = _count_changes(spark, batch, batch_id, contracts, faults, state)
+        # Only storable deliveries are counted by key.
+        event_id = F.when(F.col("outcome") == "", F.col("event_id")).alias("event_id")
+        by_key = changes.groupBy("client_id", event_id, "outcome").agg(F.sum("change").alias("change"))
+        seen = _kept(by_key, spark, f"{state}/keys", batch_id)
+        new = seen.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("outcome") == "")).select(*KEY, "change", F.lit(False).alias("taken"))
+        taken = spark.read.schema(store_keys(stored_events).schema).parquet(f"{state}/stored/batch_id=0")
+        known = earlier.unionByName(taken.select(*KEY, F.lit(0).cast("long").alias("change"), F.lit(True).alias("taken")))
+        known = known.groupBy(*KEY).agg(F.sum("change").alias("before"), F.max("taken").alias("taken"))
+        before = F.coalesce("before", F.lit(0))
+        first = (before + F.col("change") > 0).cast("long") - (before > 0).cast("long")
+        stored = F.when(F.col("taken"), F.lit(0)).otherwise(first)
+
+        def count(outcome: Column, change: Column) -> Column:
+            return F.struct(outcome.alias("outcome"), change.cast("long").alias("deliveries"))
+
+        split = F.array(count(F.lit("stored"), stored), count(F.lit("duplicate"), F.col("change") - stored))
+        counts = F.when(F.col("outcome") == "", split).otherwise(F.array(count(F.col("outcome"), F.col("change"))))
+        rows = new.join(known, KEY, "left").select("client_id", F.explode(counts).alias("c")).select("client_id", "c.*")
+        return rows.groupBy("client_id", "outcome").agg(F.sum("deliveries").alias("deliveries"))
+
+    _run(stream, sums, f"{root}/outcomes", f"{root}/checkpoints/outcomes")
     return outcome_counts_view(stream.sparkSession, root)
 
 
