@@ -104,3 +104,10 @@ def test_outcome_counts_make_no_calls_to_a_state_store(spark, tmp_path):
     monitors.run_outcome_counts(stream, ContractSet([("limit.changed", LIMIT)]), None, stored, str(tmp_path / "c"))
     checkpoint = tmp_path / "c" / "checkpoints" / "outcomes"
     assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
+
+def test_stream_decisions_are_made_without_bodies(spark, tmp_path):
+    messages_df(spark, FIRST).write.parquet(str(tmp_path / "in"))
+    args = contracts_df(spark, [("limit.changed", LIMIT)]), empty(spark, schemas.STORED_EVENTS), None
+    job = run_stream_triage(spark, str(tmp_path / "in"), *args, str(tmp_path / "out"), str(tmp_path / "ck"), NOW)
+    assert "body" not in job.decisions()._jdf.queryExecution().executedPlan().toString()

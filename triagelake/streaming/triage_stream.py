@@ -26,6 +26,7 @@ from triagelake.operators.triage import (
     first_candidates,
     pre_outcomes,
 )
+from triagelake.session import staged
 from triagelake.sources.messages import DELIVERY_KEY, distinct_deliveries
 from triagelake.sources.tablelog import TableLog
 
@@ -70,7 +71,9 @@ class StreamTriage:
             schema = "message_id string, attempt int, client_id string, event_id string, event_type string, " \
                      "outcome string, decision string, redeliver boolean, dead_letter_route string"
             return self.spark.createDataFrame([], schema)
-        return decide(distinct_deliveries(all_pre), self.base_store).select(*TRIAGE_COLUMNS)
+        # Decided from a table without bodies, which only tell apart rows of one delivery.
+        rows = all_pre.select(*DELIVERY_KEY, "received_at", "body", *KEY, "event_type", "pre_outcome")
+        return decide(staged(distinct_deliveries(rows).drop("body"), "deliveries"), self.base_store).select(*TRIAGE_COLUMNS)
 
     # -- one micro-batch ---------------------------------------------------------
 
@@ -87,6 +90,9 @@ class StreamTriage:
         history = pre if earlier is None else earlier.unionByName(pre)
         firsts = first_candidates(history.join(touched, KEY, "left_semi"))
         decided = decide(fresh, self.event_store.read(exclude_batch=batch_id), firsts)
+        # Written once, so that each output reads the outcomes instead of joining the history again.
+        decided.write.mode("overwrite").parquet(f"{self.root}/outcomes/batch_id={batch_id}")
+        decided = spark.read.schema(decided.schema).parquet(f"{self.root}/outcomes/batch_id={batch_id}")
 
         self.event_store.write_batch(store.stored_event_row(decided, self.now), batch_id)
         letters = deadletter.dead_letter_rows(decided).withColumn("dead_lettered_at", ts_literal(self.now))
