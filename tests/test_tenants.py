@@ -5,7 +5,7 @@ from tests.test_lake import DAY1, DAY2, NOW, lines_df, record
 from triagelake import schemas
 from triagelake.operators import silver as sv
 from triagelake.plans.lake_job import run_raw_to_silver
-from triagelake.plans.offboarding import offboard
+from triagelake.plans.offboarding import offboard, owned_records, remaining_lines
 from triagelake.sources import silver_table as st
 from triagelake.sources.tables import read_table
 from triagelake.streaming.silver_stream import read_raw_line_stream
@@ -74,3 +74,11 @@ def test_an_offboarded_tenant_leaves_every_layer(spark, tmp_path, tables_dir, fo
     layers = (spark.read.parquet(f"{out}/{layer}") for layer in ("event_store", "dead_letters"))
     second = offboard(spark, tenant, *layers, rest, silver, name, str(tmp_path / "out2")).collect()
     assert {r.layer: (r.removed, r.kept) for r in second} == {layer: (0, kept) for layer, (_, kept) in report.items()}
+
+
+def test_only_lines_of_the_tenant_are_put_together_again(spark):
+    a, b, c = (record("INSERT", f"{tenant}#1", DAY1) for tenant in "abc")
+    lines = lines_df(spark, [a, b + c, c + a + b, b], "2026/03/01")
+    left = remaining_lines(lines, owned_records(lines, "a"))
+    assert sorted(r.value for r in left.collect()) == sorted([b + c, c + b, b])
+    assert "LeftSemi" in left._jdf.queryExecution().optimizedPlan().toString()

@@ -43,11 +43,13 @@ def remaining_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
     record of the tenant aren't touched, and lines left without any record go.
     """
     place = ["path", "line_no"]
-    cut = records.groupBy(*place).agg(
-        F.sort_array(F.collect_list(F.when(~F.col("gone"), F.struct("seq", "record")))).alias("kept"), F.max("gone").alias("gone")
-    ).where("gone")
-    rest = cut.where(F.size("kept") > 0).select(*place, F.array_join("kept.record", "").alias("value"))
-    return lines.join(cut.select(*place), place, "left_anti").select(*place, "value").unionByName(rest)
+    # Found by place alone, so that only the texts of these lines are gathered.
+    touched = records.where("gone").select(*place).distinct()
+    cut = records.where(~F.col("gone")).join(touched, place, "left_semi").groupBy(*place).agg(
+        F.sort_array(F.collect_list(F.struct("seq", "record"))).alias("kept")
+    )
+    rest = cut.select(*place, F.array_join("kept.record", "").alias("value"))
+    return lines.join(touched, place, "left_anti").select(*place, "value").unionByName(rest)
 
 
 def offboard(
